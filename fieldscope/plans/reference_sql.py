@@ -1,0 +1,164 @@
+"""DuckDB SQL stating what the warehouse reports return, used to test them.
+
+Each constant is one query over the tables registered as views under their
+own names. Percentages use exact integer half-up rounding; timestamps are
+shown in UTC without trailing fraction zeros; structs leave NULL fields out,
+matching the profiler's labels.
+"""
+
+from __future__ import annotations
+
+# DuckDB text label of a value per type family (see fieldscope.functions.labels).
+_TIMESTAMP_TZ = "rtrim(rtrim(strftime({c} AT TIME ZONE 'UTC', '%Y-%m-%d %H:%M:%S.%f'), '0'), '.')"
+_TIMESTAMP = "rtrim(rtrim(strftime({c}, '%Y-%m-%d %H:%M:%S.%f'), '0'), '.')"
+
+
+def _label(column: str, kind: str) -> str:
+    c = f'"{column}"'
+    if kind == "timestamptz":
+        return _TIMESTAMP_TZ.format(c=c)
+    if kind == "timestamp":
+        return _TIMESTAMP.format(c=c)
+    if kind == "binary":
+        return f"hex({c})"
+    if kind.startswith("struct:"):
+        fields = kind.split(":", 1)[1].split(",")
+        parts = ", ".join(
+            f"CASE WHEN {c}.\"{f}\" IS NOT NULL THEN '\"{f}\":' || to_json({c}.\"{f}\") END" for f in fields
+        )
+        return f"CASE WHEN {c} IS NULL THEN NULL ELSE '{{' || concat_ws(',', {parts}) || '}}' END"
+    if kind == "list":
+        return f"CAST(to_json({c}) AS VARCHAR)"
+    return f"CAST({c} AS VARCHAR)"
+
+
+def frequency_sql(table: str, columns: list[tuple[str, str]], stats=("Frequency", "Percentage"), where: str = "") -> str:
+    """Frequency report SQL: one branch per column, exact half-up percentages."""
+    branches = []
+    for name, kind in columns:
+        counts = (
+            f"SELECT {_label(name, kind)} AS v, count(*) AS n, sum(count(*)) OVER () AS total "
+            f"FROM {table} {where} GROUP BY 1"
+        )
+        for s in stats:
+            value = "n::DOUBLE" if s == "Frequency" else "((n * 20000 + total) // (2 * total))::DOUBLE / 100"
+            branches.append(
+                f"SELECT '{name}' AS Column_Name, v AS Column_Value, '{s}' AS Stats_Type, {value} AS Stats_Value FROM ({counts})"
+            )
+    return "\nUNION ALL\n".join(branches)
+
+
+def summary_sql(table: str, columns: list[str], where: str = "", expr: dict[str, str] | None = None) -> str:
+    """Summary report SQL: five rows per column over the values as doubles."""
+    expr = expr or {}
+    branches = []
+    for name in columns:
+        x = expr.get(name, f'CAST("{name}" AS DOUBLE)')
+        stats = {
+            "count": f"count({x})::DOUBLE",
+            "mean": f"avg({x})",
+            "stddev": f"stddev_samp({x})",
+            "min": f"min({x})",
+            "max": f"CASE WHEN bool_or(isnan({x})) THEN 'NaN'::DOUBLE ELSE max({x}) END",
+        }
+        for s, e in stats.items():
+            branches.append(
+                f"SELECT '{name}' AS Column_Name, 'Number' AS Column_Value, '{s}' AS Stats_Type, "
+                f"CAST({e} AS DOUBLE) AS Stats_Value FROM {table} {where}"
+            )
+    return "\nUNION ALL\n".join(branches)
+
+
+def profile_sql(table: str, numeric: list[str], categorical: list[tuple[str, str]]) -> str:
+    parts = []
+    if categorical:
+        parts.append(frequency_sql(table, categorical))
+    if numeric:
+        parts.append(summary_sql(table, numeric))
+    return "\nUNION ALL\n".join(parts)
+
+
+# Column roles and label kinds of the dealer tables.
+ACTIVITY_NUMERIC = ["activity_id", "deals", "revenue", "unit_price", "discount_rate", "rating", "trade_ins"]
+ACTIVITY_CATEGORICAL = [
+    ("dealer_code", "text"),
+    ("state", "text"),
+    ("channel", "text"),
+    ("financed", "text"),
+    ("booked_at", "timestamptz"),
+    ("booked_on", "text"),
+    ("received_at", "timestamptz"),
+    ("note", "text"),
+    ("tags", "list"),
+    ("contact", "struct:region,phone_ok"),
+    ("batch_tag", "binary"),
+]
+DEALERS_NUMERIC = ["credit_limit"]
+DEALERS_CATEGORICAL = [
+    ("dealer_code", "text"),
+    ("dealer_name", "text"),
+    ("state", "text"),
+    ("tier", "text"),
+    ("opened_on", "text"),
+    ("active", "text"),
+]
+SCORECARD_NUMERIC = ["scorecard_id"] + [f"q{i:02d}" for i in range(1, 49)] + [f"k{i:02d}" for i in range(1, 17)]
+SCORECARD_CATEGORICAL = [("dealer_code", "text"), ("period", "text"), ("submitted_at", "timestamptz"), ("comment", "text")]
+LINEITEM_NUMERIC = [
+    "l_orderkey", "l_partkey", "l_suppkey", "l_linenumber",
+    "l_quantity", "l_extendedprice", "l_discount", "l_tax",
+]
+LINEITEM_CATEGORICAL = [("l_returnflag", "text"), ("l_linestatus", "text"), ("l_shipdate", "timestamp")]
+ORDERS_CATEGORICAL = [("o_orderstatus", "text"), ("o_orderpriority", "text"), ("o_orderdate", "timestamp")]
+
+DEALER_CODE_COUNTS_SQL = 'SELECT dealer_code, count(*) AS "Frequency" FROM dealer_activity GROUP BY 1'
+
+CHANNEL_PERCENTAGES_SQL = """
+SELECT channel, n AS "Frequency",
+       (((n * 20000 + total) // (2 * total)) / 100)::DECIMAL(10,2) AS "Percentage"
+FROM (SELECT channel, count(*) AS n, sum(count(*)) OVER () AS total FROM dealer_activity GROUP BY 1)
+"""
+
+UNIT_PRICE_SUMMARY_SQL = """
+SELECT count(unit_price) AS "count", avg(unit_price) AS mean, stddev_samp(unit_price) AS stddev,
+       min(unit_price) AS "min", max(unit_price) AS "max"
+FROM dealer_activity
+"""
+
+ACTIVITY_LISTED_FREQUENCIES_SQL = frequency_sql(
+    "dealer_activity", [("rating", "text"), ("financed", "text"), ("booked_on", "text")]
+)
+SCORECARD_VALUE_COUNTS_SQL = frequency_sql("dealer_scorecards", SCORECARD_CATEGORICAL, ("Frequency",))
+DEALER_TIER_STATE_PERCENTAGES_SQL = frequency_sql("dealers", [("tier", "text"), ("state", "text")], ("Percentage",))
+ORDERS_FREQUENCIES_SQL = frequency_sql("orders", ORDERS_CATEGORICAL)
+ACTIVITY_LISTED_SUMMARIES_SQL = summary_sql("dealer_activity", ["deals", "revenue", "discount_rate"])
+ACTIVITY_SUMMARIES_SQL = summary_sql("dealer_activity", ACTIVITY_NUMERIC)
+NESTED_VALUE_FREQUENCIES_SQL = frequency_sql(
+    "dealer_activity", [("tags", "list"), ("contact", "struct:region,phone_ok"), ("batch_tag", "binary")]
+)
+ACTIVITY_PROFILE_SQL = profile_sql("dealer_activity", ACTIVITY_NUMERIC, ACTIVITY_CATEGORICAL)
+LINEITEM_PROFILE_SQL = profile_sql("lineitem", LINEITEM_NUMERIC, LINEITEM_CATEGORICAL)
+ACTIVITY_SUBSET_PROFILE_SQL = profile_sql("dealer_activity", ["revenue"], [("state", "text")])
+ACTIVITY_DEDUPLICATED_PROFILE_SQL = profile_sql(
+    "(SELECT DISTINCT * FROM dealer_activity)", ACTIVITY_NUMERIC, ACTIVITY_CATEGORICAL
+)
+DEALERS_PROFILE_SQL = profile_sql("dealers", DEALERS_NUMERIC, DEALERS_CATEGORICAL)
+AWKWARD_TEXT_FREQUENCIES_SQL = frequency_sql("dealer_activity", [("channel", "text"), ("note", "text")])
+SCORECARD_SUMMARIES_SQL = summary_sql("dealer_scorecards", SCORECARD_NUMERIC)
+ACTIVITY_FREQUENCIES_SQL = frequency_sql("dealer_activity", ACTIVITY_CATEGORICAL)
+ACTIVITY_PERCENTAGES_SQL = frequency_sql("dealer_activity", ACTIVITY_CATEGORICAL, ("Percentage",))
+DEALERS_COUNTS_SQL = frequency_sql("dealers", DEALERS_CATEGORICAL, ("Frequency",))
+ACTIVITY_SUBSET_SUMMARIES_SQL = summary_sql("dealer_activity", ["deals", "revenue"])
+RATING_CHANNEL_COUNTS_SQL = frequency_sql("dealer_activity", [("rating", "text"), ("channel", "text")], ("Frequency",))
+FINANCED_STATE_PERCENTAGES_SQL = frequency_sql(
+    "dealer_activity", [("financed", "text"), ("state", "text")], ("Percentage",)
+)
+ACTIVITY_TOP_VALUES_SQL = """
+WITH f AS (""" + frequency_sql("dealer_activity", ACTIVITY_CATEGORICAL) + """),
+c AS (SELECT Column_Name, Column_Value, Stats_Value AS freq FROM f WHERE Stats_Type = 'Frequency'),
+p AS (SELECT Column_Name, Column_Value, Stats_Value AS pct FROM f WHERE Stats_Type = 'Percentage'),
+r AS (SELECT c.*, row_number() OVER (PARTITION BY Column_Name ORDER BY freq DESC, Column_Value ASC NULLS LAST) AS rnk FROM c)
+SELECT r.Column_Name, CAST(r.rnk AS INTEGER) AS "rank", r.Column_Value, CAST(r.freq AS BIGINT) AS "Frequency", p.pct AS "Percentage"
+FROM r LEFT JOIN p ON r.Column_Name = p.Column_Name AND r.Column_Value IS NOT DISTINCT FROM p.Column_Value
+WHERE r.rnk <= 5
+"""

@@ -13,6 +13,7 @@ from fieldscope.plans.report import REPORT_SCHEMA
 
 PARQUET = "parquet"
 CSV = "csv"
+_NO_TEXT = "\u0000\u0001\u0000"
 
 
 def _needs_quotes(text: Column, sep: str) -> Column:
@@ -72,8 +73,10 @@ def read_report(spark: SparkSession, path: str, fmt: str = PARQUET, sep: str = "
                 header="false",
                 quote='"',
                 escape='"',
-                nullValue="",
-                emptyValue="",
+                # An unquoted empty field is NULL and a quoted one the empty
+                # string; a sentinel that no text equals keeps the reader from
+                # mapping both to NULL.
+                nullValue=_NO_TEXT,
                 ignoreLeadingWhiteSpace="false",
                 ignoreTrailingWhiteSpace="false",
                 multiLine="true",
