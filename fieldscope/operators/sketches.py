@@ -25,23 +25,39 @@ EXACT_BELOW = 1000
 def approx_distinct(df: DataFrame, columns: Sequence[str] | None = None, rsd: float = 0.01) -> DataFrame:
     """``(column_name, approx_distinct double)``: distinct non-NULL values per column.
 
-    One HyperLogLog++ pass estimates every column (relative error ``rsd``).
-    Columns whose estimate is below ``EXACT_BELOW`` are then counted exactly
-    in one more pass, where grouping is cheap because few values exist, so
-    small cardinalities are exact. Values compare by content: nested values
-    through their JSON label, ``-0.0`` as ``0.0``, NaN as one value.
+    Every value is reduced to a 64-bit hash of its content (nested values
+    through their JSON label, ``-0.0`` as ``0.0``, NaN as one value) and the
+    columns are unpivoted, so one HyperLogLog++ sketch per column is built in
+    a grouped aggregate whose buffers stay small whatever the table width.
+    Columns whose estimate is below ``EXACT_BELOW`` are recounted exactly in
+    one more pass over those columns only, where grouping is cheap because
+    few values exist; small cardinalities are therefore exact.
     """
     columns = resolve_columns(df, columns)
+    spark = df.sparkSession
+    if not columns:
+        return spark.createDataFrame([], "column_name string, approx_distinct double")
     types = field_types(df)
-    keys = df.select(*[distinct_key(F.col(f"`{c}`"), types[c]).alias(f"c{i}") for i, c in enumerate(columns)])
-    estimate = keys.agg(*[F.approx_count_distinct(f"c{i}", rsd).alias(f"c{i}") for i in range(len(columns))]).collect()[0]
-    small = [i for i in range(len(columns)) if estimate[f"c{i}"] < EXACT_BELOW]
+    aliases = [f"c{i}" for i in range(len(columns))]
+    hashed = df.select(
+        *[
+            F.when(F.col(f"`{c}`").isNotNull(), F.xxhash64(distinct_key(F.col(f"`{c}`"), types[c]))).alias(a)
+            for c, a in zip(columns, aliases)
+        ]
+    )
+    long = hashed.unpivot([], aliases, "_var", "_h").select(
+        F.substring("_var", 2, 10).cast("int").alias("_pos"), "_h"
+    )
+    estimate = {
+        r["_pos"]: r["_n"] for r in long.groupBy("_pos").agg(F.approx_count_distinct("_h", rsd).alias("_n")).collect()
+    }
+    small = [i for i in range(len(columns)) if estimate.get(i, 0) < EXACT_BELOW]
     exact = {}
     if small:
-        row = keys.agg(*[F.count_distinct(f"c{i}").alias(f"c{i}") for i in small]).collect()[0]
-        exact = {i: row[f"c{i}"] for i in small}
-    rows = [(c, float(exact.get(i, estimate[f"c{i}"]))) for i, c in enumerate(columns)]
-    return df.sparkSession.createDataFrame(rows, "column_name string, approx_distinct double")
+        exact_rows = long.filter(F.col("_pos").isin(small)).groupBy("_pos").agg(F.count_distinct("_h").alias("_n"))
+        exact = {r["_pos"]: r["_n"] for r in exact_rows.collect()}
+    rows = [(c, float(exact.get(i, estimate.get(i, 0)))) for i, c in enumerate(columns)]
+    return spark.createDataFrame(rows, "column_name string, approx_distinct double")
 
 
 def approx_top_values(df: DataFrame, min_share: float = 1.0, columns: Sequence[str] | None = None) -> DataFrame:

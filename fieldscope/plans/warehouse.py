@@ -325,3 +325,39 @@ def freq_count_activity_listed_job(spark: SparkSession, folder: str) -> DataFram
 def freq_percent_activity_listed_job(spark: SparkSession, folder: str) -> DataFrame:
     return _parquet_job(spark, folder, ACTIVITY, FREQ_PERCENT, "financed;state")
 
+
+
+# -- the request queue ----------------------------------------------------------------------
+
+
+def _report_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    return {t: table(spark, folder, t) for t in (ACTIVITY, SCORECARDS, DEALERS)}
+
+
+def request_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean, ordered column names of every queued request."""
+    from fieldscope.plans.requests import request_column_lists
+
+    return request_column_lists(table(spark, folder, REQUESTS))
+
+
+def request_problems(spark: SparkSession, folder: str) -> DataFrame:
+    """Every problem that would stop a queued request from running."""
+    from fieldscope.plans.requests import validate_profile_requests
+
+    return validate_profile_requests(table(spark, folder, REQUESTS), _report_tables(spark, folder), feed_lines(spark, folder))
+
+
+def request_queue_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Run every queued request into a new scratch folder; one outcome per request."""
+    from fieldscope.plans.requests import run_request_queue
+
+    root = scratch_path(spark, "request-queue")
+    return run_request_queue(
+        spark,
+        table(spark, folder, REQUESTS),
+        _report_tables(spark, folder),
+        feed_lines(spark, folder),
+        f"{root}/reports",
+        f"{root}/outcomes",
+    )

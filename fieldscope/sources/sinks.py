@@ -127,3 +127,10 @@ def scratch_path(spark: SparkSession, label: str) -> str:
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="fieldscope-"))
         base = spark.sparkContext.getCheckpointDir()
     return os.path.join(base, f"{label}-{uuid.uuid4().hex}")
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists on the file system that Spark would write it to."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
