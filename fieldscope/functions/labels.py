@@ -48,6 +48,11 @@ def timestamp_label(col: Column) -> Column:
     return shifted.cast("string")
 
 
+def utc_date(col: Column) -> Column:
+    """The UTC calendar date of an instant, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(col) / F.lit(86_400_000_000)).cast("int"))
+
+
 def _sorted_map(col: Column) -> Column:
     return F.map_from_entries(F.array_sort(F.map_entries(col)))
 

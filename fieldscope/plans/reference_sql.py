@@ -48,16 +48,23 @@ def frequency_sql(table: str, columns: list[tuple[str, str]], stats=("Frequency"
     return "\nUNION ALL\n".join(branches)
 
 
-def summary_sql(table: str, columns: list[str], where: str = "", expr: dict[str, str] | None = None) -> str:
-    """Summary report SQL: five rows per column over the values as doubles."""
+def summary_sql(
+    table: str, columns: list[str], where: str = "", expr: dict[str, str] | None = None, centred: bool = False
+) -> str:
+    """Summary report SQL: five rows per column over the values as doubles.
+
+    ``centred`` computes the deviation of values minus their mean (two
+    passes), which stays exact for large values with a small spread.
+    """
     expr = expr or {}
     branches = []
     for name in columns:
         x = expr.get(name, f'CAST("{name}" AS DOUBLE)')
+        spread = f"stddev_samp({x} - (SELECT avg({x}) FROM {table} {where}))" if centred else f"stddev_samp({x})"
         stats = {
             "count": f"count({x})::DOUBLE",
             "mean": f"avg({x})",
-            "stddev": f"stddev_samp({x})",
+            "stddev": spread,
             "min": f"min({x})",
             "max": f"CASE WHEN bool_or(isnan({x})) THEN 'NaN'::DOUBLE ELSE max({x}) END",
         }
@@ -69,12 +76,12 @@ def summary_sql(table: str, columns: list[str], where: str = "", expr: dict[str,
     return "\nUNION ALL\n".join(branches)
 
 
-def profile_sql(table: str, numeric: list[str], categorical: list[tuple[str, str]]) -> str:
+def profile_sql(table: str, numeric: list[str], categorical: list[tuple[str, str]], centred: bool = False) -> str:
     parts = []
     if categorical:
         parts.append(frequency_sql(table, categorical))
     if numeric:
-        parts.append(summary_sql(table, numeric))
+        parts.append(summary_sql(table, numeric, centred=centred))
     return "\nUNION ALL\n".join(parts)
 
 
@@ -137,6 +144,7 @@ NESTED_VALUE_FREQUENCIES_SQL = frequency_sql(
     "dealer_activity", [("tags", "list"), ("contact", "struct:region,phone_ok"), ("batch_tag", "binary")]
 )
 ACTIVITY_PROFILE_SQL = profile_sql("dealer_activity", ACTIVITY_NUMERIC, ACTIVITY_CATEGORICAL)
+ACTIVITY_PROFILE_CENTRED_SQL = profile_sql("dealer_activity", ACTIVITY_NUMERIC, ACTIVITY_CATEGORICAL, centred=True)
 LINEITEM_PROFILE_SQL = profile_sql("lineitem", LINEITEM_NUMERIC, LINEITEM_CATEGORICAL)
 ACTIVITY_SUBSET_PROFILE_SQL = profile_sql("dealer_activity", ["revenue"], [("state", "text")])
 ACTIVITY_DEDUPLICATED_PROFILE_SQL = profile_sql(

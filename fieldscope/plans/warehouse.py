@@ -361,3 +361,22 @@ def request_queue_run(spark: SparkSession, folder: str) -> DataFrame:
         f"{root}/reports",
         f"{root}/outcomes",
     )
+
+
+# -- incremental profiles -------------------------------------------------------------------
+
+
+def activity_profile_by_ingest_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Profile built by merging per-ingest-day states (UTC date of received_at) into stored state."""
+    from fieldscope.functions.labels import utc_date
+    from fieldscope.plans.incremental import incremental_profile
+
+    activity = table(spark, folder, ACTIVITY)
+    return incremental_profile(activity, utc_date(F.col("received_at")), scratch_path(spark, "activity-state"))
+
+
+def daily_activity_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Profile of each booked day, stored partitioned by day; reruns replace a day's rows."""
+    from fieldscope.plans.incremental import upsert_daily_profiles
+
+    return upsert_daily_profiles(table(spark, folder, ACTIVITY), "booked_on", scratch_path(spark, "daily-profiles"))

@@ -58,3 +58,45 @@ def test_scan_keeps_everything(spark):
     assert [f.dataType.simpleString() for f in df.schema][:10] == [
         "bigint", "string", "string", "string", "int", "decimal(12,2)", "double", "float", "tinyint", "smallint",
     ]
+
+
+def test_incremental_merge_equals_profile(spark, tmp_path):
+    """Batches merged in two runs (and one batch replayed) give the whole-table profile."""
+    from pyspark.sql import functions as F
+
+    from fieldscope.functions.labels import utc_date
+    from fieldscope.operators.roles import split_roles
+    from fieldscope.plans.incremental import merge_batches, report_from_state, store_batch
+
+    folder = data_dir("sf0.01")
+    activity = wh.table(spark, folder, wh.ACTIVITY)
+    day = utc_date(F.col("received_at"))
+    state = str(tmp_path / "state")
+    first = merge_batches(activity.filter(day < F.lit("2026-01-01").cast("date")), day, state)
+    second = merge_batches(activity, day, state)
+    assert first and second and not set(first) & set(second)
+    assert merge_batches(activity, day, state) == []
+    numeric, categorical = split_roles(activity)
+    replay = first[0]
+    store_batch(activity.filter(day.cast("string") == replay), replay, state, numeric, categorical)
+    got = [tuple(r) for r in report_from_state(spark, state, numeric, categorical).collect()]
+    _, expected = duckdb_rows(R.ACTIVITY_PROFILE_CENTRED_SQL, folder)
+    assert_same_rows(got, expected, 1e-7)
+
+
+def test_daily_upsert_replaces_days(spark, tmp_path):
+    from fieldscope.plans.incremental import upsert_daily_profiles
+    from fieldscope.plans.profile import profile
+
+    folder = data_dir("sf0.01")
+    activity = wh.table(spark, folder, wh.ACTIVITY)
+    target = str(tmp_path / "daily")
+    upsert_daily_profiles(activity, "booked_on", target)
+    once = sorted(map(repr, spark.read.parquet(target).select("booked_on", "Column_Name", "Column_Value", "Stats_Type").collect()))
+    one_day = activity.filter("booked_on = DATE'2025-06-01'")
+    stored = upsert_daily_profiles(one_day, "booked_on", target)
+    again = sorted(map(repr, stored.select("booked_on", "Column_Name", "Column_Value", "Stats_Type").collect()))
+    assert once == again
+    day_rows = {tuple(r[1:]) for r in stored.filter("booked_on = DATE'2025-06-01'").collect()}
+    direct = {tuple(r) for r in profile(one_day.drop("booked_on")).collect()}
+    assert {r[:3] for r in day_rows} == {r[:3] for r in direct}
