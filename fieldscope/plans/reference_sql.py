@@ -145,6 +145,13 @@ NESTED_VALUE_FREQUENCIES_SQL = frequency_sql(
 )
 ACTIVITY_PROFILE_SQL = profile_sql("dealer_activity", ACTIVITY_NUMERIC, ACTIVITY_CATEGORICAL)
 ACTIVITY_PROFILE_CENTRED_SQL = profile_sql("dealer_activity", ACTIVITY_NUMERIC, ACTIVITY_CATEGORICAL, centred=True)
+ACTIVITY_SUMMARIES_CENTRED_SQL = summary_sql("dealer_activity", ACTIVITY_NUMERIC, centred=True)
+EVENTS_PROFILE_CENTRED_SQL = profile_sql(
+    "events",
+    ["event_id", "user_id", "value"],
+    [("event_type", "text"), ("props", "text"), ("ts", "timestamp")],
+    centred=True,
+)
 LINEITEM_PROFILE_SQL = profile_sql("lineitem", LINEITEM_NUMERIC, LINEITEM_CATEGORICAL)
 ACTIVITY_SUBSET_PROFILE_SQL = profile_sql("dealer_activity", ["revenue"], [("state", "text")])
 ACTIVITY_DEDUPLICATED_PROFILE_SQL = profile_sql(
