@@ -61,6 +61,18 @@ def write_report(
         raise ValueError(f"unknown format: {fmt}")
 
 
+def write_reports_by_key(report: DataFrame, path: str, key: str, sep: str = "|") -> None:
+    """Save a tagged report as one delimited text report per ``key`` value.
+
+    Each value gets its own folder ``<path>/<key>=<value>/`` holding one file
+    (rows are clustered by the key before writing, so every key's rows are
+    written by one task). The target must not exist.
+    """
+    body = report.drop(key)
+    lines = report.select(F.col(f"`{key}`"), delimited_line(body, sep).alias("value"))
+    lines.repartition(F.col(f"`{key}`")).write.mode("errorifexists").partitionBy(key).option("lineSep", "\n").text(path)
+
+
 def read_report(spark: SparkSession, path: str, fmt: str = PARQUET, sep: str = ",", schema=REPORT_SCHEMA) -> DataFrame:
     """Read a saved report back with the rules it was written with."""
     if fmt == PARQUET:
