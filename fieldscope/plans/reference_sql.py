@@ -85,6 +85,15 @@ def profile_sql(table: str, numeric: list[str], categorical: list[tuple[str, str
     return "\nUNION ALL\n".join(parts)
 
 
+def tagged_profile_sql(tables: dict[str, tuple[list[str], list[tuple[str, str]]]]) -> str:
+    """Profiles of several tables stacked, each tagged by its name in a first column."""
+    parts = [
+        f"SELECT '{name}' AS table_name, * FROM ({profile_sql(name, numeric, categorical)})"
+        for name, (numeric, categorical) in tables.items()
+    ]
+    return "\nUNION ALL\n".join(parts)
+
+
 # Column roles and label kinds of the dealer tables.
 ACTIVITY_NUMERIC = ["activity_id", "deals", "revenue", "unit_price", "discount_rate", "rating", "trade_ins"]
 ACTIVITY_CATEGORICAL = [
@@ -177,3 +186,26 @@ SELECT r.Column_Name, CAST(r.rnk AS INTEGER) AS "rank", r.Column_Value, CAST(r.f
 FROM r LEFT JOIN p ON r.Column_Name = p.Column_Name AND r.Column_Value IS NOT DISTINCT FROM p.Column_Value
 WHERE r.rnk <= 5
 """
+
+SHARED_TABLE_ROLES = {
+    "region": (["r_regionkey"], [("r_name", "text")]),
+    "nation": (["n_nationkey", "n_regionkey"], [("n_name", "text")]),
+    "customer": (["c_custkey", "c_nationkey", "c_acctbal"], [("c_name", "text"), ("c_mktsegment", "text")]),
+    "supplier": (["s_suppkey", "s_nationkey", "s_acctbal"], [("s_name", "text")]),
+    "part": (["p_partkey", "p_size", "p_retailprice"], [("p_name", "text"), ("p_brand", "text"), ("p_type", "text")]),
+    "orders": (["o_orderkey", "o_custkey", "o_totalprice"], ORDERS_CATEGORICAL),
+}
+DOMAIN_TABLE_ROLES = {
+    "dealer_activity": (ACTIVITY_NUMERIC, ACTIVITY_CATEGORICAL),
+    "dealer_lines": (["line_id", "line_no"], [("file_name", "text"), ("sep", "text"), ("line", "text")]),
+    "dealer_scorecards": (SCORECARD_NUMERIC, SCORECARD_CATEGORICAL),
+    "dealers": (DEALERS_NUMERIC, DEALERS_CATEGORICAL),
+    "profile_requests": (
+        ["request_id"],
+        [("submitted_at", "timestamptz")]
+        + [(c, "text") for c in ("submitted_by", "mode", "dataset_format", "dataset", "dataset_sep", "columns",
+                                 "column_file", "save_format", "save_sep", "save_path")],
+    ),
+}
+SHARED_TABLES_PROFILE_SQL = tagged_profile_sql(SHARED_TABLE_ROLES)
+DOMAIN_TABLES_PROFILE_SQL = tagged_profile_sql(DOMAIN_TABLE_ROLES)
