@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldscope.functions.text import is_blank, split_fields, strip_carriage_return
+from fieldscope.functions.text import split_fields, strip_carriage_return
 from fieldscope.sources.delimited import regular_lines, split_lines
 
 # Field names of the two feed layouts, by field count.
@@ -81,48 +81,57 @@ def feed_file_checks(lines: DataFrame) -> DataFrame:
     ``repeated_lines`` counts non-blank lines whose text appeared earlier in
     the file; ``crlf`` tells whether any line ends in a carriage return;
     ``has_header`` whether the first non-blank line's second field is
-    exactly ``dealer``. Repeats are counted by grouping equal texts (each
-    text seen ``k`` times adds ``k - 1``), which needs no ordering.
+    exactly ``dealer``.
+
+    Lines are read once and counted by ``(file, text)`` with their first
+    line number; everything else is derived from those counts, and each
+    distinct text is split only once. Repeats need no ordering: a text seen
+    ``k`` times adds ``k - 1``.
     """
     text = strip_carriage_return(F.col("line"))
-    base = lines.select(
-        "file_name",
-        "line_no",
-        "sep",
-        text.alias("text"),
-        F.col("line").endswith("\r").alias("crlf"),
-        is_blank(F.col("line")).alias("blank"),
+    texts = lines.groupBy("file_name", "sep", text.alias("text")).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.min("line_no").alias("first_no"),
+        F.bool_or(F.col("line").endswith("\r")).alias("crlf"),
     )
-    per_file = base.groupBy("file_name").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.count_if("blank").alias("blank_lines"),
+    blank = F.col("text") == ""
+    fields = F.when(~blank, split_fields(F.col("text"), F.col("sep")))
+    described = texts.select(
+        "file_name",
+        "n",
+        "first_no",
+        "crlf",
+        F.size(fields).alias("fc"),
+        F.get(fields, 1).alias("f2"),
+        F.when(~blank, F.col("n") - 1).otherwise(F.lit(0)).alias("rep"),
+    ).withColumn("fc", F.when(F.col("fc") >= 0, F.col("fc")))
+    # Per file and field count (blank lines form the NULL count): few rows per file.
+    by_count = described.groupBy("file_name", "fc").agg(
+        F.sum("n").alias("n"),
+        F.min(F.struct("first_no", "f2")).alias("first"),
+        F.sum("rep").alias("rep"),
         F.bool_or("crlf").alias("crlf"),
     )
-    nonblank = base.filter(~F.col("blank")).select(
-        "file_name", "line_no", "text", split_fields(F.col("text"), F.col("sep")).alias("fields")
-    )
-    first = nonblank.groupBy("file_name").agg(
-        F.min_by(F.struct(F.size("fields").alias("w"), F.get("fields", 1).alias("f2")), "line_no").alias("_first")
-    )
-    texts = nonblank.groupBy("file_name", "text").agg(
-        F.count(F.lit(1)).alias("n"), F.first(F.size("fields")).alias("w")
+    known = F.col("fc").isNotNull()
+    per_file = by_count.groupBy("file_name").agg(
+        F.sum("n").alias("lines"),
+        F.sum(F.when(~known, F.col("n")).otherwise(0)).alias("blank_lines"),
+        F.sum("rep").alias("repeated_lines"),
+        F.bool_or("crlf").alias("crlf"),
+        F.min(F.when(known, F.struct(F.col("first.first_no").alias("no"), F.col("fc").alias("w"), F.col("first.f2").alias("f2")))).alias("_first"),
+        # One entry per distinct field count of the file.
+        F.collect_list(F.when(known, F.struct(F.col("fc").alias("w"), F.col("n").alias("n")))).alias("_counts"),
     )
-    repeats = (
-        texts.join(first, "file_name")
-        .groupBy("file_name")
-        .agg(
-            F.sum(F.col("n") - 1).alias("repeated_lines"),
-            F.sum(F.when(F.col("w") != F.col("_first.w"), F.col("n")).otherwise(0)).alias("ragged_lines"),
-            F.first("_first").alias("_first"),
-        )
+    ragged = F.aggregate(
+        F.filter("_counts", lambda c: c["w"] != F.col("_first.w")), F.lit(0).cast("long"), lambda acc, c: acc + c["n"]
     )
-    return per_file.join(repeats, "file_name", "left").select(
+    return per_file.select(
         "file_name",
         F.col("lines").cast("long").alias("lines"),
         F.col("blank_lines").cast("long").alias("blank_lines"),
         F.col("_first.w").cast("int").alias("width"),
-        F.coalesce("ragged_lines", F.lit(0)).cast("long").alias("ragged_lines"),
-        F.coalesce("repeated_lines", F.lit(0)).cast("long").alias("repeated_lines"),
+        ragged.cast("long").alias("ragged_lines"),
+        F.col("repeated_lines").cast("long").alias("repeated_lines"),
         F.col("crlf"),
         F.coalesce(F.col("_first.f2") == F.lit("dealer"), F.lit(False)).alias("has_header"),
     )

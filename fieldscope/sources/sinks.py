@@ -126,19 +126,32 @@ def read_column_list(spark: SparkSession, path: str) -> list[str]:
     return names
 
 
-def scratch_path(spark: SparkSession, label: str) -> str:
-    """A new, not yet existing path under the session's checkpoint folder.
-
-    The checkpoint folder (``spark.checkpoint.dir``) is the shared location a
-    cluster names for intermediate data. When the session has none, as in
-    local tests, a new local folder is created and set as the context's
-    checkpoint folder.
-    """
+def checkpoint_dir(spark: SparkSession) -> str:
+    """The session's checkpoint folder, the shared location a cluster names
+    for intermediate data (``spark.checkpoint.dir``). When the session has
+    none, as in local tests, a new local folder is created and set."""
     base = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not base:
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="fieldscope-"))
         base = spark.sparkContext.getCheckpointDir()
-    return os.path.join(base, f"{label}-{uuid.uuid4().hex}")
+    elif not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(base)
+    return base
+
+
+def scratch_path(spark: SparkSession, label: str) -> str:
+    """A new, not yet existing path under the session's checkpoint folder."""
+    return os.path.join(checkpoint_dir(spark), f"{label}-{uuid.uuid4().hex}")
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write an intermediate result to the checkpoint folder and cut its lineage.
+
+    Used where one aggregated result feeds many branches of a plan, so it is
+    computed once and survives the loss of executors.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
