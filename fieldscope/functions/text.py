@@ -45,7 +45,11 @@ def raw_tokens(line: Column, sep: Column) -> Column:
 
 
 def split_fields(line: Column, sep: Column) -> Column:
-    """``array<string>`` of the fields of a line: quotes removed, empty fields NULL."""
+    """``array<string>`` of the fields of a line: quotes removed, empty fields NULL.
+
+    Lines without a double quote, the usual case, take a plain split on the
+    escaped delimiter; only lines holding a quote go through the field regex.
+    """
 
     def clean(token: Column) -> Column:
         unquoted = F.replace(F.substring(token, 2, F.length(token) - 2), F.lit('""'), F.lit('"'))
@@ -55,4 +59,7 @@ def split_fields(line: Column, sep: Column) -> Column:
             .otherwise(token)
         )
 
-    return F.transform(raw_tokens(line, sep), clean)
+    text = strip_carriage_return(line)
+    plain = F.transform(F.split(text, _escaped(sep), -1), lambda t: F.nullif(t, F.lit("")))
+    quoted = F.transform(raw_tokens(line, sep), clean)
+    return F.when(F.instr(text, '"') == 0, plain).otherwise(quoted)

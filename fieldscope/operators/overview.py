@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from fieldscope.functions.labels import role_of
 from fieldscope.operators.frequency import labelled_long
 from fieldscope.operators.roles import field_types, resolve_columns
-from fieldscope.plans.report import COLUMN_NAME, COLUMN_VALUE, FREQUENCY, PERCENTAGE, STATS_TYPE, STATS_VALUE
+from fieldscope.plans.report import COLUMN_NAME, COLUMN_VALUE, FREQUENCY, PERCENTAGE
 
 
 def column_overview(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
@@ -52,31 +52,34 @@ def column_overview(df: DataFrame, columns: Sequence[str] | None = None) -> Data
     )
 
 
-def top_values(report: DataFrame, k: int = 5) -> DataFrame:
+def top_values(df: DataFrame, k: int = 5, columns: Sequence[str] | None = None) -> DataFrame:
     """``(Column_Name, rank, Column_Value, Frequency, Percentage)``: the ``k`` most
-    frequent values of each column of a frequency report.
+    frequent values of each categorical column (or of the listed columns).
 
-    Ties go to the label first in code-point order, NULL last. The ranking
-    window is limited per group (Spark plans a partial top-``k`` before the
-    shuffle), so a column with a huge number of values never meets in one task.
+    Values are labelled and counted as in the frequency report; ties go to
+    the label first in code-point order, NULL last. The ranking window is
+    limited per group (Spark plans a partial top-``k`` before the shuffle),
+    so a column with a huge number of values never meets in one task, and
+    the percentage comes from the same count and column total.
     """
-    freq = report.filter(F.col(STATS_TYPE) == FREQUENCY).select(
-        COLUMN_NAME, COLUMN_VALUE, F.col(STATS_VALUE).alias(FREQUENCY)
-    )
-    pct = report.filter(F.col(STATS_TYPE) == PERCENTAGE).select(
-        F.col(COLUMN_NAME).alias("_c"), F.col(COLUMN_VALUE).alias("_v"), F.col(STATS_VALUE).alias(PERCENTAGE)
-    )
-    order = Window.partitionBy(COLUMN_NAME).orderBy(F.desc(FREQUENCY), F.asc_nulls_last(COLUMN_VALUE))
-    top = freq.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
-    joined = top.join(
-        pct,
-        (top[COLUMN_NAME] == pct["_c"]) & top[COLUMN_VALUE].eqNullSafe(pct["_v"]),
-        "left",
-    )
-    return joined.select(
-        COLUMN_NAME,
+    from fieldscope.functions.numbers import percent_double
+    from fieldscope.operators.frequency import counts_by_position, name_of_position
+    from fieldscope.operators.roles import split_roles
+
+    if columns is None:
+        _, columns = split_roles(df)
+    columns = resolve_columns(df, columns)
+    if not columns:
+        return df.sparkSession.createDataFrame(
+            [], "Column_Name string, rank int, Column_Value string, Frequency bigint, Percentage double"
+        )
+    counted = counts_by_position(df, columns)
+    order = Window.partitionBy("_pos").orderBy(F.desc("_n"), F.asc_nulls_last("_value"))
+    top = counted.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
+    return top.select(
+        name_of_position(columns).alias(COLUMN_NAME),
         F.col("rank").cast("int").alias("rank"),
-        COLUMN_VALUE,
-        F.col(FREQUENCY).cast("long").alias(FREQUENCY),
-        PERCENTAGE,
+        F.col("_value").alias(COLUMN_VALUE),
+        F.col("_n").cast("long").alias(FREQUENCY),
+        percent_double(F.col("_n"), F.col("_total")).alias(PERCENTAGE),
     )

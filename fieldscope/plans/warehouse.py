@@ -165,7 +165,7 @@ def activity_column_overview(spark: SparkSession, folder: str) -> DataFrame:
 
 def activity_top_values(spark: SparkSession, folder: str) -> DataFrame:
     """The five most frequent values of each non-numeric activity column."""
-    return top_values(profile_categorical(table(spark, folder, ACTIVITY)), 5)
+    return top_values(table(spark, folder, ACTIVITY), 5)
 
 
 def activity_scan(spark: SparkSession, folder: str) -> DataFrame:
