@@ -7,7 +7,7 @@ delimited text whose field types are inferred), an optional column list
 delimited text). The target must not exist; the written report is read back
 and returned.
 
-A column list means two things, as in the original command line:
+A column list means two things on the command line:
 
 * for ``-allstats``, ``-freq:all`` and ``-mean`` it is a subset: each listed
   column keeps its role and columns of the other role are skipped;

@@ -3,7 +3,7 @@
 import pytest
 
 from compare import assert_same_rows, data_dir, duckdb_rows
-from fieldscope.plans import reference_sql as R
+from fieldscope.plans import report_sql as R
 from fieldscope.plans import warehouse as wh
 
 CASES = {
