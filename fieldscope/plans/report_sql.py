@@ -209,3 +209,41 @@ DOMAIN_TABLE_ROLES = {
 }
 SHARED_TABLES_PROFILE_SQL = tagged_profile_sql(SHARED_TABLE_ROLES)
 DOMAIN_TABLES_PROFILE_SQL = tagged_profile_sql(DOMAIN_TABLE_ROLES)
+
+
+def overview_sql(table: str, numeric: list[str], categorical: list[tuple[str, str]], order: list[str]) -> str:
+    """Per column: role, NULL count, exact distinct values and, for categorical
+    columns, the most frequent label (ties to the smallest label)."""
+    branches = []
+    kinds = dict(categorical)
+    for name in order:
+        c = f'"{name}"'
+        if name in kinds:
+            label = _label(name, kinds[name])
+            top = (
+                f"(SELECT {label} AS v, count(*) AS n FROM {table} WHERE {c} IS NOT NULL "
+                f"GROUP BY 1 ORDER BY n DESC, v ASC LIMIT 1)"
+            )
+            branches.append(
+                f"SELECT '{name}' AS column_name, 'categorical' AS role, "
+                f"(SELECT count(*) FROM {table} WHERE {c} IS NULL) AS null_count, "
+                f"(SELECT count(DISTINCT {label}) FROM {table}) AS distinct_values, "
+                f"(SELECT v FROM {top}) AS top_value, (SELECT n FROM {top}) AS top_count"
+            )
+        else:
+            key = f"CAST({c} AS DOUBLE) + 0.0" if name in numeric else c
+            branches.append(
+                f"SELECT '{name}' AS column_name, 'numeric' AS role, "
+                f"(SELECT count(*) FROM {table} WHERE {c} IS NULL) AS null_count, "
+                f"(SELECT count(DISTINCT {key}) FROM {table}) AS distinct_values, "
+                f"CAST(NULL AS VARCHAR) AS top_value, CAST(NULL AS BIGINT) AS top_count"
+            )
+    return "\nUNION ALL\n".join(branches)
+
+
+ACTIVITY_COLUMN_ORDER = [
+    "activity_id", "dealer_code", "state", "channel", "deals", "revenue", "unit_price", "discount_rate",
+    "rating", "trade_ins", "financed", "booked_at", "booked_on", "received_at", "note", "tags", "contact",
+    "batch_tag",
+]
+ACTIVITY_OVERVIEW_SQL = overview_sql("dealer_activity", ACTIVITY_NUMERIC, ACTIVITY_CATEGORICAL, ACTIVITY_COLUMN_ORDER)

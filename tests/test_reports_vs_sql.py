@@ -32,6 +32,7 @@ CASES = {
     "freq_count_listed_job": (wh.freq_count_activity_listed_job, R.RATING_CHANNEL_COUNTS_SQL),
     "freq_percent_listed_job": (wh.freq_percent_activity_listed_job, R.FINANCED_STATE_PERCENTAGES_SQL),
     "top_values": (wh.activity_top_values, R.ACTIVITY_TOP_VALUES_SQL),
+    "column_overview": (wh.activity_column_overview, R.ACTIVITY_OVERVIEW_SQL),
     "shared_tables": (wh.shared_tables_profile, R.SHARED_TABLES_PROFILE_SQL),
     "domain_tables": (wh.domain_tables_profile, R.DOMAIN_TABLES_PROFILE_SQL),
 }
