@@ -18,7 +18,8 @@ _NO_TEXT = "\u0000\u0001\u0000"
 
 def _needs_quotes(text: Column, sep: str) -> Column:
     specials = "[" + "".join("\\" + ch for ch in sorted(set(sep))) + '"\\r\\n]'
-    return (text == F.lit("")) | text.rlike(specials) | text.rlike(r"^\s|\s$")
+    # White space includes Unicode spaces such as the no-break space.
+    return (text == F.lit("")) | text.rlike(specials) | text.rlike(r"^[\s\p{Z}]|[\s\p{Z}]$")
 
 
 def delimited_line(df: DataFrame, sep: str) -> Column:
