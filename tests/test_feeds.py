@@ -96,3 +96,28 @@ def test_named_and_typed_scans(spark, raw_rows):
                 if line_id not in kept_ids:
                     assert line_id in quarantine
     assert typed, "legacy files exist in the sample"
+
+
+def test_apply_types_to_largest_file_matches_model(spark, raw_rows):
+    folder = data_dir("sf0.01")
+    name = wh.largest_feed_file(spark, folder)
+    typed = wh.largest_feed_typed(spark, folder)
+    lines = M.files(raw_rows)[name]
+    width, rows = M.kept(lines)
+    kinds = [M.infer([r[2][p] for r in rows])[0] for p in range(width)]
+    assert [f.dataType.simpleString() for f in typed.schema] == kinds
+    expected = [tuple(v if k == "string" else M.typed(v, k) for v, k in zip(r[2], kinds)) for r in rows]
+    got = [tuple(r) for r in typed.collect()]
+    assert sorted(map(repr, got)) == sorted(map(repr, expected))
+    lossless = wh.largest_feed_typed_lossless(spark, folder)
+    for field, kind in zip(lossless.schema, kinds):
+        lost = M.infer([r[2][int(field.name[1:]) - 1] for r in rows])[1]
+        assert field.dataType.simpleString() == ("string" if lost else kind)
+
+
+def test_convert_feeds_round_trip(spark, raw_rows):
+    got = {r["file_name"]: (r["types"], r["rows"]) for r in wh.feeds_to_parquet(spark, data_dir("sf0.01")).collect()}
+    for name, lines in M.files(raw_rows).items():
+        width, rows = M.kept(lines)
+        kinds = [M.infer([r[2][p] for r in rows])[0] for p in range(width)]
+        assert got[name] == (",".join(kinds), len(rows))

@@ -56,3 +56,13 @@ def test_quantiles_are_values_near_their_rank(spark):
             lo = values.index(v) + 1
             hi = n - values[::-1].index(v)
             assert lo - 0.01 * n <= q * n <= hi + 0.01 * n, (column, name)
+
+
+def test_sampled_profile_scales_counts(spark):
+    folder = data_dir("sf0.1")
+    rows = {(r[0], r[1], r[2]): r[3] for r in wh.activity_sampled_profile(spark, folder).collect()}
+    total = wh.table(spark, folder, wh.ACTIVITY).count()
+    estimate = rows[("activity_id", "Number", "count")]
+    assert abs(estimate - total) <= 0.15 * total
+    financed = sum(v for (c, _, s), v in rows.items() if c == "financed" and s == "Frequency")
+    assert abs(financed - total) <= 0.15 * total
