@@ -6,10 +6,12 @@ unless every value is NaN), no values give count 0 and NULLs, and one value
 gives a NULL stddev. ``-0.0`` is reported as ``0.0``.
 
 Two plans produce identical reports. A narrow table uses one global
-aggregate of five expressions per column. Past ``WIDE_THRESHOLD`` columns the
-aggregate buffer would leave whole-stage code generation, so the columns are
-unpivoted to ``(position, value)`` and grouped by position instead. Both read
-the input once.
+aggregate of five expressions per column. Past ``WIDE_THRESHOLD`` columns
+the columns are unpivoted to ``(position, value)`` and grouped by position
+instead: the one-row aggregate grows with the width (and leaves whole-stage
+code generation past 12 columns), while the grouped plan keeps a small
+buffer per column and was faster from about 7 columns in measurements. Both
+read the input once.
 """
 
 from __future__ import annotations
@@ -33,8 +35,9 @@ from fieldscope.plans.report import (
 )
 from pyspark.sql import types as T
 
-# Above this many columns the unpivot-and-group plan is used.
-WIDE_THRESHOLD = 12
+# Above this many columns the unpivot-and-group plan is used (measured: it is
+# faster from about 7 columns, and the one-row plan leaves code generation past 12).
+WIDE_THRESHOLD = 6
 
 
 def _stat_exprs(x: Column, prefix: str) -> list[Column]:
