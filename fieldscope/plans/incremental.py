@@ -114,9 +114,8 @@ def merge_batches(
     numeric, categorical = split_roles(df, subset)
     keyed = df.withColumn("_batch_key", batch.cast("string"))
     if done:
-        # Merged keys are one row per batch, a bounded list.
         seen = spark.createDataFrame([(k,) for k in done], "_batch_key string")
-        keyed = keyed.join(F.broadcast(seen), "_batch_key", "left_anti")
+        keyed = keyed.join(seen, "_batch_key", "left_anti")
     new_keys = [r[0] for r in keyed.select("_batch_key").distinct().collect()]
     if not new_keys:
         return []
