@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldscope.functions.labels import role_of
-from fieldscope.operators.frequency import labelled_long
-from fieldscope.operators.roles import field_types, resolve_columns
+from fieldscope.functions.numbers import percent_double
+from fieldscope.operators.frequency import counts_by_position, labelled_long, name_of_position
+from fieldscope.operators.roles import field_types, resolve_columns, split_roles
 from fieldscope.plans.report import COLUMN_NAME, COLUMN_VALUE, FREQUENCY, PERCENTAGE
 
 
@@ -62,10 +63,6 @@ def top_values(df: DataFrame, k: int = 5, columns: Sequence[str] | None = None)
     so a column with a huge number of values never meets in one task, and
     the percentage comes from the same count and column total.
     """
-    from fieldscope.functions.numbers import percent_double
-    from fieldscope.operators.frequency import counts_by_position, name_of_position
-    from fieldscope.operators.roles import split_roles
-
     if columns is None:
         _, columns = split_roles(df)
     columns = resolve_columns(df, columns)

@@ -28,7 +28,7 @@ from fieldscope.operators.frequency import frequencies
 from fieldscope.operators.roles import resolve_columns, unique_names
 from fieldscope.plans.profile import profile, profile_categorical, profile_numeric
 from fieldscope.plans.report import FREQUENCY, PERCENTAGE
-from fieldscope.sources.delimited import dataset_width, positional_columns, split_lines
+from fieldscope.sources.delimited import dataset_width, positional_columns, read_lines, split_lines
 from fieldscope.sources.sinks import CSV, PARQUET, read_column_list, read_report, write_report
 
 ALLSTATS = "-allstats"
@@ -92,8 +92,6 @@ def load_dataset(spark: SparkSession, fmt: str, path: str, sep: str = ",") -> Da
     if fmt == PARQUET:
         return Dataset(spark.read.parquet(path), False)
     if fmt == CSV:
-        from fieldscope.sources.delimited import read_lines
-
         return text_dataset(read_lines(spark, path, sep))
     raise ValueError(f"unknown dataset format: {fmt}")
 

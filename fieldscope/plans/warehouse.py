@@ -13,12 +13,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldscope.functions.labels import utc_date
+from fieldscope.functions.numbers import parse_number_text
 from fieldscope.operators.frequency import frequencies, value_counts, value_percentages
 from fieldscope.operators.overview import column_overview, top_values
 from fieldscope.operators.roles import column_roles, split_roles
 from fieldscope.operators.sketches import approx_distinct, approx_quantiles, approx_top_values, sampled_profile
 from fieldscope.operators.summary import column_summary, summaries
 from fieldscope.plans import feeds
+from fieldscope.plans.incremental import incremental_profile, upsert_daily_profiles
 from fieldscope.plans.job import (
     ALLSTATS,
     FREQ_ALL,
@@ -31,6 +34,7 @@ from fieldscope.plans.job import (
 )
 from fieldscope.plans.profile import profile, profile_categorical, profile_deduplicated, profile_tables
 from fieldscope.plans.report import FREQUENCY, PERCENTAGE
+from fieldscope.plans.requests import request_column_lists, run_request_queue, validate_profile_requests
 from fieldscope.sources.delimited import lines_from_table, split_lines
 from fieldscope.sources.feed_checks import (
     feed_file_checks,
@@ -228,8 +232,6 @@ def feed_field_frequencies(spark: SparkSession, folder: str) -> DataFrame:
 
 def feed_number_summaries(spark: SparkSession, folder: str) -> DataFrame:
     """Summaries of fields 3 and 4 of every non-blank line, parsed where they are numbers."""
-    from fieldscope.functions.numbers import parse_number_text
-
     df = leading_fields(feed_lines(spark, folder), 4)
     parsed = df.select(parse_number_text(F.col("_3")).alias("_3"), parse_number_text(F.col("_4")).alias("_4"))
     return summaries(parsed, ["_3", "_4"])
@@ -336,22 +338,16 @@ def _report_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
 
 def request_columns(spark: SparkSession, folder: str) -> DataFrame:
     """Clean, ordered column names of every queued request."""
-    from fieldscope.plans.requests import request_column_lists
-
     return request_column_lists(table(spark, folder, REQUESTS))
 
 
 def request_problems(spark: SparkSession, folder: str) -> DataFrame:
     """Every problem that would stop a queued request from running."""
-    from fieldscope.plans.requests import validate_profile_requests
-
     return validate_profile_requests(table(spark, folder, REQUESTS), _report_tables(spark, folder), feed_lines(spark, folder))
 
 
 def request_queue_run(spark: SparkSession, folder: str) -> DataFrame:
     """Run every queued request into a new scratch folder; one outcome per request."""
-    from fieldscope.plans.requests import run_request_queue
-
     root = scratch_path(spark, "request-queue")
     return run_request_queue(
         spark,
@@ -368,15 +364,10 @@ def request_queue_run(spark: SparkSession, folder: str) -> DataFrame:
 
 def activity_profile_by_ingest_day(spark: SparkSession, folder: str) -> DataFrame:
     """Profile built by merging per-ingest-day states (UTC date of received_at) into stored state."""
-    from fieldscope.functions.labels import utc_date
-    from fieldscope.plans.incremental import incremental_profile
-
     activity = table(spark, folder, ACTIVITY)
     return incremental_profile(activity, utc_date(F.col("received_at")), scratch_path(spark, "activity-state"))
 
 
 def daily_activity_profiles(spark: SparkSession, folder: str) -> DataFrame:
     """Profile of each booked day, stored partitioned by day; reruns replace a day's rows."""
-    from fieldscope.plans.incremental import upsert_daily_profiles
-
     return upsert_daily_profiles(table(spark, folder, ACTIVITY), "booked_on", scratch_path(spark, "daily-profiles"))
