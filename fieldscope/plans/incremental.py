@@ -217,6 +217,9 @@ def upsert_daily_profiles(df: DataFrame, day: str, table_path: str) -> DataFrame
     as they are. Returns the stored table.
     """
     report = profile(df, by=[day])
+    # Cluster by day and column: few files per day folder, and a busy day is
+    # still spread over as many tasks as it has columns.
+    report = report.repartition(F.col(f"`{day}`"), F.col(COLUMN_NAME))
     report.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(day).parquet(table_path)
     stored = df.sparkSession.read.parquet(table_path)
     day_type = field_types(df)[day].simpleString()
