@@ -144,3 +144,17 @@ def test_wide_plan_agrees_with_narrow(spark):
     assert narrow.keys() == wide.keys()
     for k in narrow:
         assert narrow[k] == pytest.approx(wide[k], rel=1e-12, abs=1e-12)
+
+
+def test_same_report_with_ansi_off(spark):
+    df = spark.createDataFrame(
+        [("a", "12", 1.5), (None, "x", None), ("b", "", float("nan")), ("a", "3000000000", -0.0)],
+        "k string, t string, x double",
+    )
+    on = sorted(map(repr, profile(df, infer=True).collect()))
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        off = sorted(map(repr, profile(df, infer=True).collect()))
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", "true")
+    assert on == off
