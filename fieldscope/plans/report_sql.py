@@ -247,3 +247,63 @@ ACTIVITY_COLUMN_ORDER = [
     "batch_tag",
 ]
 ACTIVITY_OVERVIEW_SQL = overview_sql("dealer_activity", ACTIVITY_NUMERIC, ACTIVITY_CATEGORICAL, ACTIVITY_COLUMN_ORDER)
+
+
+def daily_profile_sql(table: str, day: str, numeric: list[str], categorical: list[tuple[str, str]]) -> str:
+    """Profile of each ``day`` group (NULL one group), the day in the first column."""
+    d = f'"{day}"'
+    branches = []
+    for name, kind in categorical:
+        if name == day:
+            continue
+        counts = (
+            f"SELECT {d} AS g, {_label(name, kind)} AS v, count(*) AS n, "
+            f"sum(count(*)) OVER (PARTITION BY {d}) AS total FROM {table} GROUP BY 1, 2"
+        )
+        for s, value in (
+            ("Frequency", "n::DOUBLE"),
+            ("Percentage", "((n * 20000 + total) // (2 * total))::DOUBLE / 100"),
+        ):
+            branches.append(
+                f"SELECT g AS {d}, '{name}' AS Column_Name, v AS Column_Value, '{s}' AS Stats_Type, "
+                f"{value} AS Stats_Value FROM ({counts})"
+            )
+    for name in numeric:
+        x = f'CAST("{name}" AS DOUBLE)'
+        stats = {
+            "count": f"count({x})::DOUBLE",
+            "mean": f"avg({x})",
+            "stddev": f"stddev_samp({x})",
+            "min": f"min({x})",
+            "max": f"CASE WHEN bool_or(isnan({x})) THEN 'NaN'::DOUBLE ELSE max({x}) END",
+        }
+        for s, e in stats.items():
+            branches.append(
+                f"SELECT {d}, '{name}' AS Column_Name, 'Number' AS Column_Value, '{s}' AS Stats_Type, "
+                f"CAST({e} AS DOUBLE) AS Stats_Value FROM {table} GROUP BY {d}"
+            )
+    return "\nUNION ALL\n".join(branches)
+
+
+DAILY_ACTIVITY_PROFILES_SQL = daily_profile_sql("dealer_activity", "booked_on", ACTIVITY_NUMERIC, ACTIVITY_CATEGORICAL)
+
+REQUEST_COLUMN_LISTS_SQL = r"""
+WITH inline AS (
+    SELECT request_id, 'inline' AS source, unnest(string_split(columns, ';')) AS name,
+           generate_subscripts(string_split(columns, ';'), 1) AS p
+    FROM profile_requests WHERE columns IS NOT NULL
+), from_file AS (
+    SELECT request_id, 'file' AS source, unnest(string_split(column_file, chr(10))) AS name,
+           generate_subscripts(string_split(column_file, chr(10)), 1) AS p
+    FROM profile_requests WHERE columns IS NULL AND column_file IS NOT NULL
+), names AS (
+    SELECT request_id, source, regexp_replace(name, chr(13) || '$', '') AS name, p FROM inline
+    UNION ALL
+    SELECT request_id, source, regexp_replace(name, chr(13) || '$', '') AS name, p FROM from_file
+), firsts AS (
+    SELECT request_id, source, name, min(p) AS p FROM names WHERE name <> '' GROUP BY ALL
+)
+SELECT request_id, source, CAST(row_number() OVER (PARTITION BY request_id ORDER BY p) AS INTEGER) AS position,
+       name AS column_name
+FROM firsts
+"""

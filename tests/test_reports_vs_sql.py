@@ -33,6 +33,8 @@ CASES = {
     "freq_percent_listed_job": (wh.freq_percent_activity_listed_job, R.FINANCED_STATE_PERCENTAGES_SQL),
     "top_values": (wh.activity_top_values, R.ACTIVITY_TOP_VALUES_SQL),
     "column_overview": (wh.activity_column_overview, R.ACTIVITY_OVERVIEW_SQL),
+    "request_column_lists": (wh.request_columns, R.REQUEST_COLUMN_LISTS_SQL),
+    "daily_profiles": (wh.daily_activity_profiles, R.DAILY_ACTIVITY_PROFILES_SQL),
     "shared_tables": (wh.shared_tables_profile, R.SHARED_TABLES_PROFILE_SQL),
     "domain_tables": (wh.domain_tables_profile, R.DOMAIN_TABLES_PROFILE_SQL),
 }
