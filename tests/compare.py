@@ -46,8 +46,19 @@ def _norm(v):
     return ("s", str(v))
 
 
+def _sort_text(kind, value):
+    if value is None:
+        return ""
+    if kind != "f":
+        return str(value)
+    if math.isinf(value) or value == int(value):
+        return repr(value)
+    # Near-equal floats sort alike: nine significant digits.
+    return f"{value:.8e}"
+
+
 def _key(row):
-    return tuple((k, "" if v is None else (str(v) if k != "f" else "")) for k, v in (_norm(x) for x in row))
+    return tuple((k, _sort_text(k, v)) for k, v in (_norm(x) for x in row))
 
 
 def _close(a, b, rel):
