@@ -1,0 +1 @@
+"""Column expressions: value labels and roles, percentages, number parsing, line splitting."""

@@ -1,0 +1 @@
+"""Profiling operators over DataFrames: frequencies, summaries, inference, overviews, sketches."""
