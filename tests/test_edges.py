@@ -158,3 +158,16 @@ def test_same_report_with_ansi_off(spark):
     finally:
         spark.conf.set("spark.sql.ansi.enabled", "true")
     assert on == off
+
+
+def test_reports_by_key_keep_awkward_keys(spark, tmp_path):
+    from fieldscope.sources.sinks import CSV, read_report, write_reports_by_key
+
+    # Made-up file names holding a slash, an equals sign, a space and non-ASCII text.
+    keys = ["feeds/2025-01/a=b.txt", "plain", "with space", "é.csv"]
+    rows = [(k, "c", f'v|"{i}"', "Frequency", float(i)) for i, k in enumerate(keys)]
+    df = spark.createDataFrame(rows, "file_name string, Column_Name string, Column_Value string, Stats_Type string, Stats_Value double")
+    target = str(tmp_path / "by-file")
+    write_reports_by_key(df, target, "file_name", "|")
+    back = read_report(spark, target, CSV, "|").select("file_name", "Column_Name", "Column_Value", "Stats_Type", "Stats_Value")
+    assert sorted(map(tuple, back.collect())) == sorted(rows)
