@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldscope.llm import near_duplicates as duplicates
-from fieldscope.llm import token_counts, word_bpe
+from fieldscope.llm import embedding_duplicates, source_mixing, token_counts, url_templates, word_bpe
 
 TOKEN_LIMIT = 4096
+MAX_REPEATS = 4.0
+URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -44,3 +46,21 @@ def document_encoding_digests(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page's URL is allowed or blocked."""
+    return url_templates.judge_urls(table(spark, folder, "pages"), URL_RULES)
+
+
+def document_mixture(spark: SparkSession, folder: str) -> DataFrame:
+    """The training mixture: each reading of each document with its place."""
+    docs = table(spark, folder, "documents")
+    sized = docs.select("doc_id", "source", source_mixing.word_count(F.col("text")).alias("words"))
+    mixed = source_mixing.mix_sources(sized, tokens=F.col("words"), max_repeats=MAX_REPEATS)
+    return mixed.select("doc.doc_id", "doc.source", "n_tokens", "reading", "position")
+
+
+def vector_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Near-duplicate group and number of links of every embedding."""
+    return embedding_duplicates.near_duplicate_vectors(table(spark, folder, "embeddings"))
