@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, FloatType
 
 from fieldscope.llm.components import connected_components
+from fieldscope.llm.joins import join_usually_small
 from fieldscope.llm.shingles import shingle_set
 from fieldscope.sources.sinks import materialize
 
@@ -185,10 +186,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
     """The documents with one document of each near-duplicate group, the one with the smallest ``doc_id``.
 
-    All columns stay. Rows that repeat a kept ``doc_id`` go as well; rows
-    without a ``doc_id`` stay.
+    All columns stay. Of rows that repeat a ``doc_id`` one stays; rows without a ``doc_id`` all stay.
     """
-    name = "doc_id"
-    kept = near_duplicates(docs).where("kept AND doc_id IS NOT NULL").select(F.col("doc_id").alias(name)).distinct()
-    chosen = docs.join(kept, name, "left_semi").dropDuplicates([name])
-    return chosen.unionByName(docs.where(F.col(name).isNull()))
+    judged = near_duplicates(docs).where("doc_id IS NOT NULL").groupBy("doc_id")
+    found = materialize(judged.agg(F.bool_and("kept").alias("kept"), (F.count(F.lit(1)) > 1).alias("repeated")))
+    single = join_usually_small(docs, found.where("repeated OR NOT kept").select("doc_id"), ["doc_id"], "left_anti")
+    repeated = join_usually_small(docs, found.where("repeated AND kept").select("doc_id"), ["doc_id"], "left_semi")
+    return single.unionByName(repeated.dropDuplicates(["doc_id"]))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldscope.llm import near_duplicates as duplicates
-from fieldscope.llm import embedding_duplicates, source_mixing, token_counts, url_templates, word_bpe
+from fieldscope.llm import embedding_duplicates, license_scan, quality, source_mixing, token_counts, url_templates, word_bpe
 
 TOKEN_LIMIT = 4096
 MAX_REPEATS = 4.0
@@ -64,3 +64,13 @@ def document_mixture(spark: SparkSession, folder: str) -> DataFrame:
 def vector_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate group and number of links of every embedding."""
     return embedding_duplicates.near_duplicate_vectors(table(spark, folder, "embeddings"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Perplexity of every document and whether the quality classifier rejects it."""
+    return quality.judge_quality(table(spark, folder, "documents"), table(spark, folder, "labels"))
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence notices in every document."""
+    return license_scan.scan_licenses(table(spark, folder, "documents"))
