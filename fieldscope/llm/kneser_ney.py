@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from fieldscope.sources.sinks import materialize
 
 ORDER = 5
-MODEL_GRAMS = 2_000_000
+MODEL_GRAMS = 1_000_000
 #: Begins every text, so that its first characters have a context.
 _BEGIN = "\x02"
 #: Stand for a word that repeats the word before it, one character for each place in a run of repeats.
@@ -163,8 +163,8 @@ def train(texts: DataFrame) -> Model:
     for length, table in enumerate(by_length, start=1):
         lower = materialize(_smooth(table, lower, length))
         frequent = lower.where(F.col("n") >= _lowest_count(lower))
-        grams.append(frequent.select("gram", "p").toPandas())
-        contexts.append(frequent.select("context", "rest").distinct().toPandas())
+        grams.append(frequent.select("gram", "p").toArrow().to_pandas())
+        contexts.append(frequent.select("context", "rest").distinct().toArrow().to_pandas())
     return (
         [_table(frame, "gram", "p", length) for length, frame in enumerate(grams, start=1)],
         [_table(frame, "context", "rest", length) for length, frame in enumerate(contexts)],

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 _MARK = "▁"
 _WORD = re.compile(f"[ {_MARK}]+[^ {_MARK}]*")
-_CACHED_WORDS = 500_000
+_CACHED_WORDS = 200_000
 
 
 def load_model(path: str) -> bytes:

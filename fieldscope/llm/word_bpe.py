@@ -1,8 +1,8 @@
 """Byte-pair encoding and decoding of whole texts through tables of distinct words.
 
 The tokenizer drops white space before it merges, so each word between spaces
-can be encoded alone. Every batch of documents is split into words, each
-distinct word is encoded once, and the ids are joined back by the words'
+can be encoded alone. A hundred documents at a time are split into words, each
+distinct word not seen lately is encoded once, and the ids are joined back by the words'
 positions. A word of plain letters goes straight to the merges, as its only
 normalisation is lower case. Decoding looks every id up in the table of pieces.
 """
@@ -18,7 +18,9 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 _SPACES = re.compile("[ \t\r\n]+")
-_CACHED_WORDS = 500_000
+_CACHED_WORDS = 100_000
+#: Texts whose words are held at once.
+_TEXTS = 100
 
 
 def load_tokenizer(path: str) -> str:
@@ -87,9 +89,12 @@ def encode_texts(docs: DataFrame, tokenizer_path: str, text: str = "text", ids:
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         table = _WordIds(content)
         for texts in batches:
-            split = [_SPACES.split(value or "") for value in texts]
-            table.learn(set().union(*split))
-            yield pd.Series([b"".join(map(table.__getitem__, words)) for words in split], dtype=object)
+            packed = []
+            for at in range(0, len(texts), _TEXTS):
+                split = [_SPACES.split(value or "") for value in texts.iloc[at : at + _TEXTS]]
+                table.learn(set().union(*split))
+                packed += [b"".join(map(table.__getitem__, words)) for words in split]
+            yield pd.Series(packed, dtype=object)
 
     encoded = F.pandas_udf(encode, "binary")
     return docs.withColumn(ids, encoded(F.col(text))).drop(text)
