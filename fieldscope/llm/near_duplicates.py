@@ -8,15 +8,15 @@ adapts to how crowded that part of the order is. Neighbours that share at least
 four values are candidates; two documents with a similarity of 0.75 share them
 in at least one order with a probability above 0.99999.
 
-Candidates are then confirmed on the full shingle sets. A first pass confirms
-each document's best candidate, and a second one only those candidates that
-would join two groups still apart, so a large group of copies costs about one
-comparison per member.
+Candidates are then confirmed on the full shingle sets. A first pass looks only at
+adjacent documents and confirms the best candidate of each, which joins most of
+every group. A second pass looks further, but only for documents of groups still
+apart. A large group of copies thus costs a few comparisons per member.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -35,7 +35,8 @@ SIMILARITY_PERCENT = 75
 TREES = 32
 _LEVELS = 8
 _SHARED_BITS = 32
-_NEIGHBOURS = 6
+#: Places looked ahead in the second pass.
+_NEIGHBOURS = 16
 #: Five standard deviations of a 256-value estimate below the similarity asked for.
 _ESTIMATE_MARGIN = 0.13
 _BLOCK = 4096
@@ -77,20 +78,24 @@ def signatures(docs: DataFrame) -> DataFrame:
     )
 
 
-def _neighbours(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Pairs of nearby rows of one sorted partition; only a few rows are held between batches."""
-    held = None
-    for batch in batches:
-        rows = batch if held is None else pd.concat([held, batch], ignore_index=True)
-        old = len(rows) - len(batch)
-        tree, doc = rows["tree"].to_numpy(), rows["doc"].to_numpy()
-        prefix = rows["key"].to_numpy(np.int64) >> np.int64(64 - _SHARED_BITS)
-        for step in range(1, min(_NEIGHBOURS, len(rows) - 1) + 1):
-            near = (tree[:-step] == tree[step:]) & (prefix[:-step] == prefix[step:])
-            near[: max(0, old - step)] = False
-            a, b = doc[:-step][near], doc[step:][near]
-            yield pd.DataFrame({"a": np.minimum(a, b), "b": np.maximum(a, b)})
-        held = rows.tail(_NEIGHBOURS)
+def _neighbours(steps: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """Pairs of rows of different groups, at most ``steps`` apart in a sorted partition, that share enough values."""
+
+    def pair(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held = None
+        for batch in batches:
+            rows = batch if held is None else pd.concat([held, batch], ignore_index=True)
+            old = len(rows) - len(batch)
+            tree, doc, group = (rows[c].to_numpy() for c in ("tree", "doc", "group"))
+            prefix = rows["key"].to_numpy(np.int64) >> np.int64(64 - _SHARED_BITS)
+            for step in range(1, min(steps, len(rows) - 1) + 1):
+                near = (tree[:-step] == tree[step:]) & (prefix[:-step] == prefix[step:]) & (group[:-step] != group[step:])
+                near[: max(0, old - step)] = False
+                a, b = doc[:-step][near], doc[step:][near]
+                yield pd.DataFrame({"a": np.minimum(a, b), "b": np.maximum(a, b)})
+            held = rows.tail(steps)
+
+    return pair
 
 
 @F.pandas_udf(FloatType())
@@ -114,17 +119,20 @@ def _similar(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series([test(x, y) for x, y in zip(a, b)], dtype=bool)
 
 
-def _candidates(groups: DataFrame) -> DataFrame:
-    """Pairs ``a`` < ``b`` of documents worth comparing, with their estimated similarity."""
-    placed = groups.select("doc", "keys", F.posexplode("keys").alias("tree", "key")).select(
-        "doc", "tree", "key", F.get("keys", (F.col("tree") + 1) % TREES).alias("tail")
+def _candidates(docs: DataFrame, steps: int) -> DataFrame:
+    """Pairs ``a`` < ``b`` of documents of different groups that stand close in a sorted order."""
+    placed = docs.select("doc", "group", "keys", F.posexplode("keys").alias("tree", "key")).select(
+        "doc", "group", "tree", "key", F.get("keys", (F.col("tree") + 1) % TREES).alias("tail")
     )
     order = ["tree", "key", "tail", "doc"]
-    pairs = (
-        placed.repartitionByRange(*order).sortWithinPartitions(*order).mapInPandas(_neighbours, "a bigint, b bigint").distinct()
-    )
-    keys_a = groups.select(F.col("doc").alias("a"), F.col("keys").alias("keys_a"))
-    keys_b = groups.select(F.col("doc").alias("b"), F.col("keys").alias("keys_b"))
+    sorted_rows = placed.repartitionByRange(*order).sortWithinPartitions(*order)
+    return sorted_rows.mapInPandas(_neighbours(steps), "a bigint, b bigint").distinct()
+
+
+def _promising(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+    """The pairs whose signatures are similar, with the estimated similarity."""
+    keys_a = docs.select(F.col("doc").alias("a"), F.col("keys").alias("keys_a"))
+    keys_b = docs.select(F.col("doc").alias("b"), F.col("keys").alias("keys_b"))
     rated = pairs.join(keys_a, "a").join(keys_b, "b").select("a", "b", _estimate("keys_a", "keys_b").alias("estimate"))
     return rated.where(F.col("estimate") >= SIMILARITY_PERCENT / 100 - _ESTIMATE_MARGIN)
 
@@ -155,23 +163,18 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         .groupBy("content")
         .agg(F.min("doc_id").alias("doc"), F.first("keys").alias("keys"))
     )
-    pairs = materialize(_candidates(groups))
-    involved = pairs.select(F.explode(F.array("a", "b")).alias("doc")).distinct()
+    adjacent = materialize(_candidates(groups.withColumn("group", F.col("doc")), 1))
+    # Whoever has a neighbour further on has an adjacent one too, so these are all the texts that are needed.
+    involved = adjacent.select(F.col("a").alias("doc")).distinct().union(adjacent.select("b").distinct()).distinct()
     texts = materialize(
         docs.select(F.col("doc_id").cast("bigint").alias("doc"), "text").join(involved, "doc").dropDuplicates(["doc"])
     )
-    best = pairs.groupBy("b").agg(F.max_by("a", "estimate").alias("a")).select("a", "b")
+    best = _promising(adjacent, groups).groupBy("b").agg(F.max_by("a", "estimate").alias("a"))
     first = connected_components(_confirmed(best, texts))
-    label_a = first.select(F.col("node").alias("a"), F.col("component").alias("label_a"))
-    label_b = first.select(F.col("node").alias("b"), F.col("component").alias("label_b"))
-    apart = (
-        pairs.join(best, ["a", "b"], "left_anti")
-        .join(label_a, "a", "left")
-        .join(label_b, "b", "left")
-        .where(F.coalesce("label_a", "a") != F.coalesce("label_b", "b"))
-        .select("a", "b")
-    )
-    links = first.select(F.col("node").alias("a"), F.col("component").alias("b")).union(_confirmed(apart, texts))
+    grouped = groups.join(first.withColumnRenamed("node", "doc"), "doc", "left").join(involved, "doc", "left_semi")
+    further = _candidates(grouped.withColumn("group", F.coalesce("component", "doc")), _NEIGHBOURS)
+    # Written first, so that no task runs two Python workers at once.
+    links = first.toDF("a", "b").union(_confirmed(materialize(_promising(further, groups)), texts))
     found = groups.select("content", "doc").join(
         connected_components(links).withColumnRenamed("node", "doc"), "doc", "left"
     )
