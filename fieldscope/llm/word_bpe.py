@@ -7,6 +7,7 @@ positions. A word of plain letters goes straight to the merges, as its only
 normalisation is lower case. Decoding looks every id up in the table of pieces.
 """
 
+import os
 import re
 import struct
 from collections.abc import Iterator
@@ -87,6 +88,8 @@ def encode_texts(docs: DataFrame, tokenizer_path: str, text: str = "text", ids:
     content = load_tokenizer(tokenizer_path)
 
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        # Spark runs a task on every core already; the library's own threads would only hold memory.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         table = _WordIds(content)
         for texts in batches:
             packed = []
