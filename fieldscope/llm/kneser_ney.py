@@ -49,7 +49,7 @@ def _blocks(text: str | None) -> Iterator[np.ndarray]:
 
 def _gram_hashes(codes: np.ndarray, length: int) -> np.ndarray:
     """Hash of every run of ``length`` characters."""
-    runs = len(codes) - length + 1
+    runs = max(0, len(codes) - length + 1)
     hashes = np.full(runs, length, np.uint64)
     for i in range(length):
         hashes = (hashes ^ codes[i : i + runs].astype(np.uint64)) * _WEIGHT

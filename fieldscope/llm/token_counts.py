@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _MARK = "▁"
-_WORD = re.compile(f"[ {_MARK}]+[^ {_MARK}]*")
+_WORD = re.compile(" +[^ ]*")
 _CACHED_WORDS = 200_000
 
 
@@ -76,8 +76,8 @@ def count_tokens(docs: DataFrame, model_path: str) -> DataFrame:
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         costs = _WordCosts(content)
         for batch in batches:
-            # The library puts one space before a text that is not empty.
-            found = (_WORD.findall(" " + text) if text else [] for text in batch["text"])
+            # The library puts one space before a text that is not empty, and reads the mark as a space.
+            found = (_WORD.findall(" " + text.replace(_MARK, " ")) if text else [] for text in batch["text"])
             yield batch.assign(n_tokens=[_count(words, costs) for words in found])
 
     return docs.select(F.col("doc_id").cast("bigint"), "text").mapInPandas(count, "doc_id bigint, text string, n_tokens bigint")

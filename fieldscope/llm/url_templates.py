@@ -4,8 +4,8 @@ Each host's paths form a tree. A segment that few of the host's paths share, suc
 as an article number, becomes a wildcard; the others stay, which gives the host's
 templates. Branches of one parent whose labelled pages look alike are merged.
 A template is rejected when the unwanted share of its labelled pages is high, after
-smoothing by the same template on all hosts and by the share of unwanted pages
-overall, so that a few labels alone decide nothing.
+smoothing by the same template on all hosts and by an even chance, so that a few
+labels alone decide nothing and a template without any is allowed.
 """
 
 from __future__ import annotations
@@ -94,8 +94,7 @@ def _judged(pages: DataFrame) -> DataFrame:
         F.when(F.col("alike"), F.col("all_bad")).otherwise(F.col("bad")).alias("bad"),
     )
     everywhere = counts.groupBy("template").agg(F.sum("labelled").alias("t_labelled"), F.sum("bad").alias("t_bad"))
-    base = F.coalesce(counts.agg(F.try_divide(F.sum("bad"), F.sum("labelled"))).scalar(), F.lit(0.0))
-    prior = (F.col("t_bad") + _PRIOR_PAGES * base) / (F.col("t_labelled") + _PRIOR_PAGES)
+    prior = (F.col("t_bad") + _PRIOR_PAGES * 0.5) / (F.col("t_labelled") + _PRIOR_PAGES)
     purity = (F.col("bad") + _PRIOR_PAGES * prior) / (F.col("labelled") + _PRIOR_PAGES)
     return merged.join(everywhere, "template").select(
         "host", "template", purity.alias("unwanted_share"), (purity >= _REJECT_SHARE).alias("rejected")
