@@ -30,6 +30,7 @@ class JobArguments:
     save_path: str | None = None
     columns: str | None = None
     column_file: str | None = None
+    single_file: bool = True
 
 
 def parse_arguments(argv: list[str]) -> JobArguments:
@@ -45,6 +46,8 @@ def parse_arguments(argv: list[str]) -> JobArguments:
             args.columns = next(it)
         elif token == "-column:file":
             args.column_file = next(it)
+        elif token == "-save:parts":
+            args.single_file = False
         elif token in ("-dataset:parquet", "-dataset:csv"):
             args.dataset_format = token.split(":", 1)[1]
             if args.dataset_format == "csv":
@@ -82,6 +85,7 @@ def main(argv: list[str] | None = None) -> int:
         save_sep=args.save_sep,
         columns=args.columns,
         column_file=args.column_file,
+        single_file=args.single_file,
     )
     print(f"wrote {report.count()} report rows to {args.save_path}")
     return 0

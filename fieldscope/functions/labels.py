@@ -27,6 +27,14 @@ _NUMERIC_TYPES = (
 )
 
 
+# Times inside nested values: UTC, with all six places of the fraction.
+_JSON_TIMES = {
+    "timeZone": "UTC",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
+
+
 def is_numeric(data_type: T.DataType) -> bool:
     """True when a column of this type is summarised rather than tabulated."""
     return isinstance(data_type, _NUMERIC_TYPES)
@@ -75,9 +83,9 @@ def value_label(col: Column, data_type: T.DataType) -> Column:
     if isinstance(data_type, (T.FloatType, T.DoubleType)):
         return (col + F.lit(0.0).cast(data_type)).cast("string")
     if isinstance(data_type, T.MapType):
-        return F.to_json(_sorted_map(col))
+        return F.to_json(_sorted_map(col), _JSON_TIMES)
     if isinstance(data_type, (T.ArrayType, T.StructType)):
-        return F.to_json(col)
+        return F.to_json(col, _JSON_TIMES)
     return col.cast("string")
 
 

@@ -15,12 +15,12 @@ from pyspark.sql import functions as F
 # Regex metacharacters escaped when a delimiter is used inside a pattern.
 _REGEX_SPECIALS = r"([\\^$.|?*+()\[\]{}])"
 # A field that is wholly wrapped in quotes, inner quotes doubled.
-_QUOTED_FIELD = r'^"(?:[^"]|"")*"$'
+_QUOTED_FIELD = r'\A"[^"]*+(?:""[^"]*+)*+"\z'
 
 
 def strip_carriage_return(line: Column) -> Column:
     """The line without one trailing carriage return."""
-    return F.regexp_replace(line, "\r$", "")
+    return F.regexp_replace(line, r"\r\z", "")
 
 
 def is_blank(line: Column) -> Column:
@@ -40,7 +40,9 @@ def raw_tokens(line: Column, sep: Column) -> Column:
     or the end; otherwise the field runs to the next delimiter.
     """
     q = _escaped(sep)
-    pattern = F.concat(q, F.lit('("(?:[^"]|"")*"(?='), q, F.lit("|$)|(?:(?!"), q, F.lit(").)*)"))
+    # Possessive repeats keep no way back, so a field may have any length.
+    quoted, plain = r'("[^"]*+(?:""[^"]*+)*+"(?=', r"|\z)|(?:(?!"
+    pattern = F.concat(F.lit("(?s)"), q, F.lit(quoted), q, F.lit(plain), q, F.lit(").)*+)"))
     return F.regexp_extract_all(F.concat(sep, strip_carriage_return(line)), pattern, F.lit(1))
 
 

@@ -61,15 +61,13 @@ def value_percentages(df: DataFrame, column: str) -> DataFrame:
     Output: ``(<column>, Frequency bigint, Percentage decimal(10,2))``. The
     denominator is summed from the group counts, so the table is read once.
     """
-    counts = value_counts(df, column).withColumn("_g", F.lit(0))
-    total = counts.groupBy("_g").agg(F.sum(FREQUENCY).alias("_total"))
-    return (
-        counts.join(F.broadcast(total), "_g")
-        .select(
-            F.col(f"`{column}`"),
-            F.col(FREQUENCY),
-            percent_decimal(F.col(FREQUENCY), F.col("_total")).alias(PERCENTAGE),
-        )
+    # Own names inside, as the column may itself be called Frequency.
+    counts = value_counts(df, column).toDF("_value", "_n")
+    total = counts.agg(F.sum("_n")).scalar()
+    return counts.withColumn("_total", total).select(
+        F.col("_value").alias(column),
+        F.col("_n").alias(FREQUENCY),
+        percent_decimal(F.col("_n"), F.col("_total")).alias(PERCENTAGE),
     )
 
 

@@ -18,20 +18,18 @@ from fieldscope.operators.roles import field_types, resolve_columns, split_roles
 from fieldscope.plans.profile import profile
 from fieldscope.plans.report import FREQUENCY, STATS_TYPE, STATS_VALUE, conform
 
-# Below this estimate a distinct count is recounted exactly (cheap at low cardinality).
-EXACT_BELOW = 1000
+# 2 ** 14 values are counted exactly; beyond, the error is below one percent.
+_SKETCH_SIZE = 14
 
 
-def approx_distinct(df: DataFrame, columns: Sequence[str] | None = None, rsd: float = 0.01) -> DataFrame:
+def approx_distinct(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """``(column_name, approx_distinct double)``: distinct non-NULL values per column.
 
     Every value is reduced to a 64-bit hash of its content (nested values
     through their JSON label, ``-0.0`` as ``0.0``, NaN as one value) and the
-    columns are unpivoted, so one HyperLogLog++ sketch per column is built in
-    a grouped aggregate whose buffers stay small whatever the table width.
-    Columns whose estimate is below ``EXACT_BELOW`` are recounted exactly in
-    one more pass over those columns only, where grouping is cheap because
-    few values exist; small cardinalities are therefore exact.
+    columns are unpivoted, so one theta sketch per column is built in a single
+    grouped pass whose buffers stay small whatever the table's width. Up to
+    about 16,000 distinct values are counted exactly.
     """
     columns = resolve_columns(df, columns)
     spark = df.sparkSession
@@ -48,16 +46,11 @@ def approx_distinct(df: DataFrame, columns: Sequence[str] | None = None, rsd: fl
     long = hashed.unpivot([], aliases, "_var", "_h").select(
         F.substring("_var", 2, 10).cast("int").alias("_pos"), "_h"
     )
-    estimate = {
-        r["_pos"]: r["_n"] for r in long.groupBy("_pos").agg(F.approx_count_distinct("_h", rsd).alias("_n")).collect()
-    }
-    small = [i for i in range(len(columns)) if estimate.get(i, 0) < EXACT_BELOW]
-    exact = {}
-    if small:
-        exact_rows = long.filter(F.col("_pos").isin(small)).groupBy("_pos").agg(F.count_distinct("_h").alias("_n"))
-        exact = {r["_pos"]: r["_n"] for r in exact_rows.collect()}
-    rows = [(c, float(exact.get(i, estimate.get(i, 0)))) for i, c in enumerate(columns)]
-    return spark.createDataFrame(rows, "column_name string, approx_distinct double")
+    sketched = long.groupBy("_pos").agg(F.theta_sketch_estimate(F.theta_sketch_agg("_h", _SKETCH_SIZE)).alias("_n"))
+    listed = spark.createDataFrame(list(enumerate(columns)), "_pos int, column_name string")
+    return listed.join(F.broadcast(sketched), "_pos", "left").select(
+        "column_name", F.coalesce(F.col("_n").cast("double"), F.lit(0.0)).alias("approx_distinct")
+    )
 
 
 def approx_top_values(df: DataFrame, min_share: float = 1.0, columns: Sequence[str] | None = None) -> DataFrame:

@@ -5,13 +5,9 @@ are skipped, NaN counts and makes mean, stddev and max NaN (min ignores it
 unless every value is NaN), no values give count 0 and NULLs, and one value
 gives a NULL stddev. ``-0.0`` is reported as ``0.0``.
 
-Two plans produce identical reports. A narrow table uses one global
-aggregate of five expressions per column. Past ``WIDE_THRESHOLD`` columns
-the columns are unpivoted to ``(position, value)`` and grouped by position
-instead: the one-row aggregate grows with the width (and leaves whole-stage
-code generation past 12 columns), while the grouped plan keeps a small
-buffer per column and was faster from about 7 columns in measurements. Both
-read the input once.
+Columns are unpivoted to ``(position, value)`` and grouped by position, at any
+width: the aggregation buffer stays small and the input is read once. The result
+is joined to the list of columns, so a column of an empty table has its rows too.
 """
 
 from __future__ import annotations
@@ -35,11 +31,6 @@ from fieldscope.plans.report import (
     empty_report,
 )
 
-# Above this many columns the unpivot-and-group plan is used (measured: it is
-# faster from about 7 columns, and the one-row plan leaves code generation past 12).
-WIDE_THRESHOLD = 6
-
-
 def _stat_exprs(x: Column, prefix: str) -> list[Column]:
     return [
         F.count(x).alias(f"{prefix}count"),
@@ -82,50 +73,19 @@ def column_summary(df: DataFrame, column: str) -> DataFrame:
     )
 
 
-def _narrow(df: DataFrame, columns: Sequence[str], types) -> DataFrame:
-    exprs = []
-    for i, c in enumerate(columns):
-        exprs += _stat_exprs(as_double(F.col(f"`{c}`"), types[c]), f"s{i}_")
-    wide_row = df.agg(*exprs)
-    rows = F.array(
-        *[
-            F.struct(
-                F.lit(c).alias(COLUMN_NAME),
-                F.lit(stat).alias(STATS_TYPE),
-                F.col(f"s{i}_{stat}").cast("double").alias(STATS_VALUE),
-            )
-            for i, c in enumerate(columns)
-            for stat in SUMMARY_STATS
-        ]
-    )
-    return wide_row.select(F.inline(rows)).select(
-        COLUMN_NAME, F.lit(NUMBER).alias(COLUMN_VALUE), STATS_TYPE, STATS_VALUE
-    )
-
-
-def _wide(df: DataFrame, columns: Sequence[str], types, by: Sequence[str] = ()) -> DataFrame:
-    aliases = [f"c{i}" for i in range(len(columns))]
-    keys = [F.col(f"`{k}`") for k in by]
-    doubles = df.select(*keys, *[as_double(F.col(f"`{c}`"), types[c]).alias(a) for c, a in zip(columns, aliases)])
-    long = doubles.unpivot(list(by), aliases, "_var", "_x")
-    grouped = long.groupBy(*keys, "_var").agg(*_stat_exprs(F.col("_x"), ""))
-    names = F.create_map(*[x for c, a in zip(columns, aliases) for x in (F.lit(a), F.lit(c))])
-    rows = F.array(
-        *[F.struct(F.lit(stat).alias(STATS_TYPE), F.col(stat).cast("double").alias(STATS_VALUE)) for stat in SUMMARY_STATS]
-    )
-    return grouped.select(
-        *keys, names[F.col("_var")].alias(COLUMN_NAME), F.lit(NUMBER).alias(COLUMN_VALUE), F.inline(rows)
-    )
+def _stat_rows(keys: Sequence[Column], name: Column) -> list[Column]:
+    stats = [F.struct(F.lit(stat).alias(STATS_TYPE), F.col(stat).cast("double").alias(STATS_VALUE)) for stat in SUMMARY_STATS]
+    return [*keys, name.alias(COLUMN_NAME), F.lit(NUMBER).alias(COLUMN_VALUE), F.inline(F.array(*stats))]
 
 
-def summaries(df: DataFrame, columns: Sequence[str], plan: str = "auto", by: Sequence[str] = ()) -> DataFrame:
+def summaries(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Summary report (five rows per column) of exactly the listed columns.
 
     Numbers are summarised as doubles; text columns are parsed as plain
     decimal numbers first, unparsable text being skipped like NULL. Repeats
-    are reported once; an unknown name raises ``ValueError``. ``plan`` is
-    ``auto``, ``narrow`` or ``wide``. ``by`` names grouping columns kept in
-    front of the report (always the grouped, wide plan).
+    are reported once; an unknown name raises ``ValueError``. ``by`` names
+    grouping columns kept in front of the report; only groups with rows are
+    reported.
     """
     columns = unique_names(columns)
     unknown = [c for c in list(columns) + list(by) if c not in df.columns]
@@ -134,14 +94,14 @@ def summaries(df: DataFrame, columns: Sequence[str], plan: str = "auto", by: Seq
     if not columns:
         return empty_report(df.sparkSession, tuple(by))
     types = field_types(df)
+    aliases = [f"c{i}" for i in range(len(columns))]
+    keys = [F.col(f"`{k}`") for k in by]
+    doubles = df.select(*keys, *[as_double(F.col(f"`{c}`"), types[c]).alias(a) for c, a in zip(columns, aliases)])
+    grouped = doubles.unpivot(list(by), aliases, "_var", "_x").groupBy(*keys, "_var").agg(*_stat_exprs(F.col("_x"), ""))
+    listed = df.sparkSession.createDataFrame(list(zip(aliases, columns)), "_var string, _name string")
     if by:
-        return conform(_wide(df, columns, types, by), tuple(by))
-    if plan == "auto":
-        plan = "wide" if len(columns) > WIDE_THRESHOLD else "narrow"
-    if plan == "narrow":
-        out = _narrow(df, columns, types)
-    elif plan == "wide":
-        out = _wide(df, columns, types)
+        named = grouped.join(F.broadcast(listed), "_var")
     else:
-        raise ValueError(f"unknown plan: {plan}")
-    return conform(out)
+        # Both sides have one row per column.
+        named = listed.join(F.broadcast(grouped), "_var", "left").withColumn("count", F.coalesce("count", F.lit(0)))
+    return conform(named.select(*_stat_rows(keys, F.col("_name"))), tuple(by))

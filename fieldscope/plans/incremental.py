@@ -50,12 +50,27 @@ BATCH = "batch"
 VALUES = "values"
 MOMENTS = "moments"
 ROWS = "rows"
+_SCHEMAS = {
+    VALUES: "_pos int, _value string, n bigint, batch string",
+    MOMENTS: "_pos int, cnt bigint, mean double, m2 double, lo double, hi double, batch string",
+    ROWS: "rows bigint, batch string",
+}
+_KEY = "_batch_key"
+#: Batch of the rows whose key is NULL.
+NO_KEY = "__NULL__"
+
+
+def _read_state(spark: SparkSession, state_root: str, kind: str) -> DataFrame:
+    """Stored state of one kind; no rows before the first batch."""
+    path = f"{state_root}/{kind}"
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], _SCHEMAS[kind])
+    return spark.read.schema(_SCHEMAS[kind]).parquet(path)
 
 
 def _write_state(df: DataFrame, path: str) -> None:
-    # Cluster by batch (and column) so each batch folder gets few files.
-    keys = [BATCH] + (["_pos"] if "_pos" in df.columns else [])
-    df.repartition(*keys).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BATCH).parquet(path)
+    # Cluster by batch, so each batch folder gets few files; a large batch is split over several tasks.
+    df.hint("rebalance", F.col(BATCH)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BATCH).parquet(path)
 
 
 def batch_states(
@@ -66,19 +81,19 @@ def batch_states(
     One grouped aggregate per state; a batch holding a third of all rows is
     reduced map-side like any other group.
     """
-    keyed = df.withColumn(BATCH, batch.cast("string"))
+    keyed = df.withColumn(_KEY, F.coalesce(batch.cast("string"), F.lit(NO_KEY)))
     types = field_types(df)
     values = None
     if categorical:
-        values = labelled_long(keyed, categorical, [BATCH]).groupBy(BATCH, "_pos", "_value").agg(
+        values = labelled_long(keyed, categorical, [_KEY]).groupBy(F.col(_KEY).alias(BATCH), "_pos", "_value").agg(
             F.count(F.lit(1)).alias("n")
         )
     moments = None
     if numeric:
         aliases = [f"c{i}" for i in range(len(numeric))]
-        doubles = keyed.select(BATCH, *[as_double(F.col(f"`{c}`"), types[c]).alias(a) for c, a in zip(numeric, aliases)])
-        long = doubles.unpivot([BATCH], aliases, "_var", "_x").select(
-            BATCH, F.substring("_var", 2, 10).cast("int").alias("_pos"), "_x"
+        doubles = keyed.select(_KEY, *[as_double(F.col(f"`{c}`"), types[c]).alias(a) for c, a in zip(numeric, aliases)])
+        long = doubles.unpivot([_KEY], aliases, "_var", "_x").select(
+            F.col(_KEY).alias(BATCH), F.substring("_var", 2, 10).cast("int").alias("_pos"), "_x"
         )
         x = F.col("_x")
         moments = long.groupBy(BATCH, "_pos").agg(
@@ -88,16 +103,13 @@ def batch_states(
             F.min(x).alias("lo"),
             F.max(x).alias("hi"),
         )
-    rows = keyed.groupBy(BATCH).agg(F.count(F.lit(1)).alias("rows"))
+    rows = keyed.groupBy(F.col(_KEY).alias(BATCH)).agg(F.count(F.lit(1)).alias("rows"))
     return values, moments, rows
 
 
 def merged_batches(spark: SparkSession, state_root: str) -> list[str]:
     """Batch keys whose state is completely stored (one small list read)."""
-    path = f"{state_root}/{ROWS}"
-    if not path_exists(spark, path):
-        return []
-    return [r[BATCH] for r in spark.read.parquet(path).select(F.col(BATCH).cast("string")).distinct().collect()]
+    return [r[BATCH] for r in _read_state(spark, state_root, ROWS).select(BATCH).distinct().collect()]
 
 
 def merge_batches(
@@ -113,14 +125,14 @@ def merge_batches(
     spark = df.sparkSession
     done = merged_batches(spark, state_root)
     numeric, categorical = split_roles(df, subset)
-    keyed = df.withColumn("_batch_key", batch.cast("string"))
+    keyed = df.withColumn(_KEY, F.coalesce(batch.cast("string"), F.lit(NO_KEY)))
     if done:
-        seen = spark.createDataFrame([(k,) for k in done], "_batch_key string")
-        keyed = keyed.join(seen, "_batch_key", "left_anti")
-    new_keys = [r[0] for r in keyed.select("_batch_key").distinct().collect()]
+        seen = spark.createDataFrame([(k,) for k in done], f"{_KEY} string")
+        keyed = keyed.join(seen, _KEY, "left_anti")
+    new_keys = [r[0] for r in keyed.select(_KEY).distinct().collect()]
     if not new_keys:
         return []
-    values, moments, rows = batch_states(keyed, F.col("_batch_key"), numeric, categorical)
+    values, moments, rows = batch_states(keyed, F.col(_KEY), numeric, categorical)
     if values is not None:
         _write_state(values, f"{state_root}/{VALUES}")
     if moments is not None:
@@ -151,13 +163,10 @@ def report_from_state(
     Only batches with a stored row count take part, so a batch whose state is
     half written is ignored until it is stored again.
     """
-    if not path_exists(spark, f"{state_root}/{ROWS}"):
-        return empty_report(spark)
-    rows = spark.read.parquet(f"{state_root}/{ROWS}")
-    complete = rows.select(F.col(BATCH).cast("string").alias(BATCH)).distinct()
+    complete = _read_state(spark, state_root, ROWS).select(BATCH).distinct()
     parts = []
-    if categorical and path_exists(spark, f"{state_root}/{VALUES}"):
-        values = spark.read.parquet(f"{state_root}/{VALUES}").withColumn(BATCH, F.col(BATCH).cast("string"))
+    if categorical:
+        values = _read_state(spark, state_root, VALUES)
         counts = values.join(complete, BATCH, "left_semi").groupBy("_pos", "_value").agg(F.sum("n").alias("_n"))
         totals = counts.groupBy("_pos").agg(F.sum("_n").alias("_total"))
         names = F.element_at(F.array(*[F.lit(c) for c in categorical]), F.col("_pos") + 1)
@@ -169,9 +178,8 @@ def report_from_state(
                 names.alias(COLUMN_NAME), F.col("_value").alias(COLUMN_VALUE), F.inline(rows_expr)
             )
         )
-    if numeric and path_exists(spark, f"{state_root}/{MOMENTS}"):
-        moments = spark.read.parquet(f"{state_root}/{MOMENTS}").withColumn(BATCH, F.col(BATCH).cast("string"))
-        moments = moments.join(complete, BATCH, "left_semi")
+    if numeric:
+        moments = _read_state(spark, state_root, MOMENTS).join(complete, BATCH, "left_semi")
         first = moments.groupBy("_pos").agg(
             F.sum("cnt").alias("n"),
             (F.sum(F.col("cnt") * F.col("mean")) / F.sum("cnt")).alias("mu"),
@@ -183,8 +191,10 @@ def report_from_state(
             .groupBy("_pos")
             .agg(F.sum(F.col("m2") + F.col("cnt") * F.pow(F.col("mean") - F.col("mu"), 2)).alias("m2"))
         )
-        merged = first.join(spread, "_pos", "left")
-        names = F.element_at(F.array(*[F.lit(c) for c in numeric]), F.col("_pos") + 1)
+        # Every column has its rows, also before the first value.
+        listed = spark.createDataFrame(list(enumerate(numeric)), "_pos int, _name string")
+        merged = listed.join(first.join(spread, "_pos", "left"), "_pos", "left")
+        names = F.col("_name")
         value_of = {
             "count": F.coalesce(F.col("n"), F.lit(0)).cast("double"),
             "mean": F.col("mu"),
@@ -217,9 +227,8 @@ def upsert_daily_profiles(df: DataFrame, day: str, table_path: str) -> DataFrame
     as they are. Returns the stored table.
     """
     report = profile(df, by=[day])
-    # Cluster by day and column: few files per day folder, and a busy day is
-    # still spread over as many tasks as it has columns.
-    report = report.repartition(F.col(f"`{day}`"), F.col(COLUMN_NAME))
+    # Cluster by day: few files per day folder; a busy day is split over several tasks.
+    report = report.hint("rebalance", F.col(f"`{day}`"))
     report.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(day).parquet(table_path)
     stored = df.sparkSession.read.parquet(table_path)
     day_type = field_types(df)[day].simpleString()

@@ -105,17 +105,19 @@ def run_profile(
     save_sep: str = ",",
     columns: Sequence[str] | None = None,
     column_file: str | None = None,
+    single_file: bool = True,
 ) -> DataFrame:
     """Build the report of ``mode`` over ``dataset``, save it, and return it read back.
 
     ``columns`` is an inline name list; ``column_file`` a path to a
-    column-name file (a file with no names is an error). Everything is
+    column-name file (a file with no names is an error). With
+    ``single_file=False`` delimited text is written by all tasks in parallel. Everything is
     validated before anything is written.
     """
     if column_file is not None:
         columns = read_column_list(spark, column_file)
     report = build_report(dataset.frame, mode, columns, dataset.text)
-    write_report(report, save_path, save_format, save_sep)
+    write_report(report, save_path, save_format, save_sep, single_file)
     return read_report(spark, save_path, save_format, save_sep)
 
 
@@ -130,9 +132,10 @@ def run_command(
     save_sep: str = ",",
     columns: str | None = None,
     column_file: str | None = None,
+    single_file: bool = True,
 ) -> DataFrame:
     """The command-line form: ``mode [-column a;b | -column:file f] -dataset:... -save:...``."""
     dataset = load_dataset(spark, dataset_format, dataset_path, dataset_sep)
     inline = split_inline_columns(columns) if columns is not None else None
-    return run_profile(spark, mode, dataset, save_path, save_format, save_sep, inline, column_file)
+    return run_profile(spark, mode, dataset, save_path, save_format, save_sep, inline, column_file, single_file)
 

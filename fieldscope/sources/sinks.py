@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -65,13 +66,13 @@ def write_report(
 def write_reports_by_key(report: DataFrame, path: str, key: str, sep: str = "|") -> None:
     """Save a tagged report as one delimited text report per ``key`` value.
 
-    Each value gets its own folder ``<path>/<key>=<value>/`` holding one file
-    (rows are clustered by the key before writing, so every key's rows are
-    written by one task). The target must not exist.
+    Each value gets its own folder ``<path>/<key>=<value>/``. Rows are clustered
+    by the key before writing, so small reports are one file; a large one is
+    written by several tasks. The target must not exist.
     """
     body = report.drop(key)
     lines = report.select(F.col(f"`{key}`"), delimited_line(body, sep).alias("value"))
-    lines.repartition(F.col(f"`{key}`")).write.mode("errorifexists").partitionBy(key).option("lineSep", "\n").text(path)
+    lines.hint("rebalance", F.col(f"`{key}`")).write.mode("errorifexists").partitionBy(key).option("lineSep", "\n").text(path)
 
 
 def read_report(spark: SparkSession, path: str, fmt: str = PARQUET, sep: str = ",", schema=REPORT_SCHEMA) -> DataFrame:
@@ -83,6 +84,8 @@ def read_report(spark: SparkSession, path: str, fmt: str = PARQUET, sep: str = "
             spark.read.schema(schema)
             .options(
                 sep=sep,
+                # Else the first line break in the file decides, which may be inside a value.
+                lineSep="\n",
                 header="false",
                 quote='"',
                 escape='"',
@@ -128,10 +131,15 @@ def read_column_list(spark: SparkSession, path: str) -> list[str]:
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The session's checkpoint folder, the shared location a cluster names
-    for intermediate data (``spark.checkpoint.dir``). When the session has
-    none, as in local tests, a new local folder is created and set."""
+    """The session's checkpoint folder (``spark.checkpoint.dir``), which all executors share.
+
+    A session that runs in one process may go without: it gets a new local
+    folder. On a cluster, where executors would not see each other's files, a
+    missing setting is an error.
+    """
     base = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if not base and not re.fullmatch(r"local(\[[^-]*\])?", spark.sparkContext.master):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     if not base:
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="fieldscope-"))
         base = spark.sparkContext.getCheckpointDir()
@@ -160,3 +168,18 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
+
+
+def publish(spark: SparkSession, written: str, target: str) -> None:
+    """Move a finished folder to its target in one step, so that the target is never half-written.
+
+    ``written`` is a folder of this run on the same file system. An existing
+    target is an error and stays as it is.
+    """
+    if path_exists(spark, target):
+        raise FileExistsError(f"PATH_ALREADY_EXISTS: {target}")
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    files = path(target).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    files.mkdirs(path(target).getParent())
+    if not files.rename(path(written), path(target)):
+        raise OSError(f"cannot move {written} to {target}")

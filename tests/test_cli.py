@@ -18,14 +18,14 @@ def test_parse_arguments():
 def test_text_to_text(spark, tmp_path):
     # A made-up feed: a quoted field with the delimiter, a blank line and a ragged line.
     source = tmp_path / "feed.txt"
-    source.write_text('OR;K07;9;120.75\r\nTX;"K;08";15;-7.25\r\n\r\nVT;K09;21\r\nOR;51;40;.35\r\n')
+    source.write_text('north;oak;3;12.5\r\nsouth;"elm;ash";11;-2.75\r\n\r\neast;fir;6\r\nnorth;yew;28;.5\r\n')
     target = str(tmp_path / "report")
     assert main(["-allstats", "-dataset:csv", ";", str(source), "-save:csv", "|", target]) == 0
     rows = {(r[0], r[1], r[2]): r[3] for r in read_report(spark, target, CSV, "|").collect()}
-    assert rows[("_2", "K;08", "Frequency")] == 1
-    assert rows[("_1", "OR", "Percentage")] == 66.67
-    assert rows[("_3", "Number", "max")] == 40
-    assert rows[("_4", "Number", "min")] == -7.25
+    assert rows[("_2", "elm;ash", "Frequency")] == 1
+    assert rows[("_1", "north", "Percentage")] == 66.67
+    assert rows[("_3", "Number", "max")] == 28
+    assert rows[("_4", "Number", "min")] == -2.75
     # An existing target is an error and is left as it was.
     with pytest.raises(Exception, match="PATH_ALREADY_EXISTS"):
         main(["-allstats", "-dataset:csv", ";", str(source), "-save:csv", "|", target])

@@ -4,12 +4,16 @@ import datetime
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
+from fieldscope.functions.text import split_fields
 from fieldscope.operators.frequency import frequencies, value_percentages
 from fieldscope.operators.roles import split_roles
 from fieldscope.operators.summary import column_summary, summaries
+from fieldscope.plans.incremental import incremental_profile
 from fieldscope.plans.profile import profile, profile_categorical, profile_numeric
 from fieldscope.plans.report import REPORT_SCHEMA
+from fieldscope.sources.sinks import read_report, write_report
 
 
 def rows(report):
@@ -136,14 +140,43 @@ def test_numbers_as_text(spark):
     assert out[("x", "Number", "max")] == 10
 
 
-def test_wide_plan_agrees_with_narrow(spark):
-    cols = ", ".join(f"CAST(id * {i} % 17 AS DOUBLE) AS c{i}" for i in range(30))
-    df = spark.sql(f"SELECT {cols} FROM range(200)")
-    narrow = rows(summaries(df, df.columns, plan="narrow"))
-    wide = rows(summaries(df, df.columns, plan="wide"))
-    assert narrow.keys() == wide.keys()
-    for k in narrow:
-        assert narrow[k] == pytest.approx(wide[k], rel=1e-12, abs=1e-12)
+@pytest.mark.parametrize("width", [1, 7, 65])
+def test_empty_table_has_five_rows_per_column(spark, tmp_path, width):
+    df = spark.createDataFrame([], ", ".join(f"c{i} double" for i in range(width)))
+    expected = {(f"c{i}", "Number", s): 0 if s == "count" else None for i in range(width) for s in ("count", "mean", "stddev", "min", "max")}
+    assert rows(summaries(df, df.columns)) == expected
+    assert rows(incremental_profile(df, F.lit("b"), str(tmp_path / "state"))) == expected
+
+
+def test_incremental_profile_with_awkward_keys(spark, tmp_path):
+    df = spark.createDataFrame([("x", "007", 1.0), ("y", None, 2.0), ("x", None, 4.0)], "batch string, day string, v double")
+    for _ in range(2):
+        assert rows(incremental_profile(df, F.col("day"), str(tmp_path / "state"))) == pytest.approx(rows(profile(df)))
+
+
+def test_column_named_like_a_statistic(spark):
+    df = spark.createDataFrame([("a",), ("a",), ("b",)], "Frequency string")
+    assert {tuple(r)[:2] for r in value_percentages(df, "Frequency").collect()} == {("a", 2), ("b", 1)}
+
+
+def test_nested_times_keep_microseconds(spark):
+    df = spark.sql("SELECT array(timestamp'2025-01-01 00:00:00.000001') t UNION ALL SELECT array(timestamp'2025-01-01 00:00:00.000002')")
+    assert len(rows(frequencies(df, ["t"], ["Frequency"]))) == 2
+
+
+def test_quoted_fields_of_any_length(spark):
+    long = "z" * 200_000
+    lines = [f'a,"{long}",c', 'a,"q",b\rc', 'a,"x\ny","say ""hi"""\r']
+    df = spark.createDataFrame([(i, x) for i, x in enumerate(lines)], "i int, line string")
+    got = [r[0] for r in df.orderBy("i").select(split_fields(F.col("line"), F.lit(","))).collect()]
+    assert got == [["a", long, "c"], ["a", "q", "b\rc"], ["a", "x\ny", 'say "hi"']]
+
+
+def test_text_report_whose_first_value_has_line_breaks(spark, tmp_path):
+    df = spark.createDataFrame([("a\r\nb",), ("c\rd",)], "x string")
+    report = frequencies(df, ["x"]).orderBy("Column_Value").coalesce(1)
+    write_report(report, str(tmp_path / "r"), "csv", "|")
+    assert rows(read_report(spark, str(tmp_path / "r"), "csv", "|")) == rows(report)
 
 
 def test_same_report_with_ansi_off(spark):

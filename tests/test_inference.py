@@ -18,7 +18,7 @@ CASES = [
     (["2024-01-01", "1.2.3", "-"], "decimal(10,2)", [None, None, None], 3),
     (["1e5"], "string", ["1e5"], 0),
     (["1", " 2"], "string", ["1", " 2"], 0),
-    (["51", "8Q"], "string", ["51", "8Q"], 0),
+    (["40", "4x"], "string", ["40", "4x"], 0),
 ]
 
 

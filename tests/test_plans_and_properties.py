@@ -56,7 +56,7 @@ def test_counts_and_percentages(spark, values):
 def test_partitioning_does_not_change_summaries(spark, xs, parts):
     df = spark.createDataFrame([(x,) for x in xs], "x double")
     one = {r[2]: r[3] for r in summaries(df.coalesce(1), ["x"]).collect()}
-    many = {r[2]: r[3] for r in summaries(df.repartition(parts), ["x"], plan="wide").collect()}
+    many = {r[2]: r[3] for r in summaries(df.repartition(parts), ["x"]).collect()}
     for stat in ("count", "min", "max"):
         assert (one[stat] == many[stat]) or (one[stat] is not None and math.isnan(one[stat]) and math.isnan(many[stat]))
     for stat in ("mean", "stddev"):
