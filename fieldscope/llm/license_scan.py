@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fieldscope.llm.batches import hold_few_texts
 from fieldscope.llm.shingles import shingle_hashes, words_of
 
 SHINGLE_WORDS = 5
@@ -80,6 +81,7 @@ def scan_licenses(docs: DataFrame, notices: Mapping[str, str] = NOTICES) -> Data
     ``n_words`` and ``contained`` (share of the notice's five-word shingles, at
     least 0.75) in the order of the text. NULL and empty texts have none.
     """
+    hold_few_texts(docs.sparkSession)
     hashed = {name: shingle_hashes(words_of(text), SHINGLE_WORDS) for name, text in notices.items()}
 
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

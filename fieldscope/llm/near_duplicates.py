@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, FloatType
 
+from fieldscope.llm.batches import hold_few_texts
 from fieldscope.llm.components import connected_components
 from fieldscope.llm.joins import join_usually_small
 from fieldscope.llm.shingles import shingle_set
@@ -157,6 +158,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     * Rows that repeat a ``doc_id`` and text share one answer.
     * An empty table gives an empty result.
     """
+    hold_few_texts(docs.sparkSession)
     signed = materialize(signatures(docs))
     groups = materialize(
         signed.where("content IS NOT NULL AND doc_id IS NOT NULL")

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldscope.llm import kneser_ney
+from fieldscope.llm.batches import hold_few_texts
 from fieldscope.llm.joins import join_usually_small
 from fieldscope.sources.sinks import materialize
 
@@ -33,6 +34,7 @@ def judge_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     any, or a NULL one, gets the limit of all languages together. A NULL or empty
     text scores as average and is kept. Without labels nothing is rejected.
     """
+    hold_few_texts(docs.sparkSession)
     good = labels.where("quality = 1 AND coalesce(toxic, 0) = 0 AND doc_id IS NOT NULL").select("doc_id").distinct()
     taught = F.pmod(F.xxhash64("doc_id"), F.lit(2)) == 0
     model = kneser_ney.train(join_usually_small(docs.select("doc_id", "text"), good.where(taught), ["doc_id"], "left_semi"))

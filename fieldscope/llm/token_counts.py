@@ -17,6 +17,8 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fieldscope.llm.batches import hold_few_texts
+
 _MARK = "▁"
 _WORD = re.compile(" +[^ ]*")
 _CACHED_WORDS = 200_000
@@ -71,6 +73,7 @@ def count_tokens(docs: DataFrame, model_path: str) -> DataFrame:
     out; repeated rows and NULL ids pass through. The model file is read on the
     driver and travels with the job.
     """
+    hold_few_texts(docs.sparkSession)
     content = load_model(model_path)
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

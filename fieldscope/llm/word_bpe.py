@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from fieldscope.llm.batches import hold_few_texts
+
 _SPACES = re.compile("[ \t\r\n]+")
 _CACHED_WORDS = 100_000
 #: Texts whose words are held at once.
@@ -85,6 +87,7 @@ def encode_texts(docs: DataFrame, tokenizer_path: str, text: str = "text", ids:
     library does. A NULL or empty text gives no ids. All other columns and all
     rows stay as they are; an existing column ``ids`` is replaced.
     """
+    hold_few_texts(docs.sparkSession)
     content = load_tokenizer(tokenizer_path)
 
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
