@@ -1,10 +1,10 @@
 """Licence notices in documents, found by MinHash and verified by shingle containment.
 
 For every length of notice, overlapping windows of that length slide over the text,
-a quarter of it at a time. A window is a candidate when one of 32 MinHash values
+a quarter of it at a time. A window is a candidate when one of 12 MinHash values
 equals the notice's. The window nearest to a whole notice shares at least
-three quarters of its shingles, so it is missed with a probability below one in a
-billion. The text around a candidate is then searched for the notice's shingles.
+three quarters of its shingles, so it is missed with a probability below one in
+ten million. The text around a candidate is then searched for the notice's shingles.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from fieldscope.llm.shingles import shingle_hashes, words_of
 
 SHINGLE_WORDS = 5
 CONTAINED = 0.75
-_HASHES = 32
+_HASHES = 12
 _BLOCK = 100_000
 #: Opening words of common licence notices, by SPDX name; a number after # tells notices of one licence apart.
 NOTICES = {
@@ -37,14 +37,10 @@ NOTICES = {
 }
 
 
-def _min_hashes(windows: np.ndarray) -> np.ndarray:
-    """MinHash values of each row of shingles."""
+def _all_hashes(shingles: np.ndarray) -> np.ndarray:
+    """Every shingle under every hash function, one row for each function."""
     factors = np.random.default_rng(7).integers(0, 2**31, _HASHES, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
-    return np.stack([(windows * factor).min(axis=1) for factor in factors], axis=1)
-
-
-def _short(shingles: np.ndarray) -> np.ndarray:
-    return (shingles >> np.uint64(32)).astype(np.uint32)
+    return (shingles >> np.uint64(32)).astype(np.uint32) * factors[:, None]
 
 
 def find_notices(text: str | None, notices: Mapping[str, np.ndarray]) -> list[tuple[str, int, int, float]]:
@@ -53,22 +49,22 @@ def find_notices(text: str | None, notices: Mapping[str, np.ndarray]) -> list[tu
     ``notices`` maps names to the shingle hashes of their texts, in order.
     """
     shingles = shingle_hashes(words_of(text), SHINGLE_WORDS)
-    found = []
-    for name, notice in notices.items():
-        length, signature = len(notice), _min_hashes(_short(notice)[None])
-        step, end = max(1, length // 4), 0
-        for at in range(0, len(shingles), _BLOCK):
-            block = _short(shingles[at : at + _BLOCK + length])
-            if len(block) < length:
-                block = np.resize(block, length)
-            windows = np.lib.stride_tricks.sliding_window_view(block, length)[::step]
-            for window in np.flatnonzero((_min_hashes(windows) == signature).any(axis=1)):
+    longest = max(map(len, notices.values()), default=0)
+    ends, found = dict.fromkeys(notices, 0), []
+    for at in range(0, len(shingles), _BLOCK):
+        hashes = _all_hashes(shingles[at : at + _BLOCK + longest])
+        for name, notice in notices.items():
+            length, end = len(notice), ends[name]
+            step = max(1, length // 4)
+            windows = np.lib.stride_tricks.sliding_window_view(hashes, min(length, hashes.shape[1]), axis=1)[:, ::step]
+            signature = _all_hashes(notice).min(axis=1, keepdims=True)
+            for window in np.flatnonzero((windows.min(axis=2) == signature).any(axis=0)):
                 start = max(end, at + int(window) * step - length)
                 near = np.flatnonzero(np.isin(shingles[start : at + int(window) * step + 2 * length], notice)) + start
                 near = near[near < near[0] + length + step] if len(near) else near
                 share = len(np.unique(shingles[near])) / len(np.unique(notice))
                 if share >= CONTAINED:
-                    end = int(near[-1]) + 1
+                    ends[name] = end = int(near[-1]) + 1
                     found.append((name.partition("#")[0], int(near[0]), end - int(near[0]) + SHINGLE_WORDS - 1, share))
     return sorted(found, key=lambda x: x[1])
 
