@@ -23,9 +23,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fieldscope.functions.labels import utc_date
 from fieldscope.functions.numbers import percent_double
 from fieldscope.operators.frequency import labelled_long
 from fieldscope.operators.roles import field_types, split_roles
@@ -44,7 +45,7 @@ from fieldscope.plans.report import (
     conform,
     empty_report,
 )
-from fieldscope.sources.sinks import path_exists
+from fieldscope.sources.sinks import materialize, path_exists
 
 BATCH = "batch"
 VALUES = "values"
@@ -58,6 +59,7 @@ _SCHEMAS = {
 _KEY = "_batch_key"
 #: Batch of the rows whose key is NULL.
 NO_KEY = "__NULL__"
+_DAY_MICROS = 86_400_000_000
 
 
 def _read_state(spark: SparkSession, state_root: str, kind: str) -> DataFrame:
@@ -112,6 +114,14 @@ def merged_batches(spark: SparkSession, state_root: str) -> list[str]:
     return [r[BATCH] for r in _read_state(spark, state_root, ROWS).select(BATCH).distinct().collect()]
 
 
+def _store(values: DataFrame | None, moments: DataFrame | None, rows: DataFrame, state_root: str) -> None:
+    if values is not None:
+        _write_state(values, f"{state_root}/{VALUES}")
+    if moments is not None:
+        _write_state(moments, f"{state_root}/{MOMENTS}")
+    _write_state(rows, f"{state_root}/{ROWS}")
+
+
 def merge_batches(
     df: DataFrame,
     batch: Column,
@@ -129,26 +139,81 @@ def merge_batches(
     if done:
         seen = spark.createDataFrame([(k,) for k in done], f"{_KEY} string")
         keyed = keyed.join(seen, _KEY, "left_anti")
-    new_keys = [r[0] for r in keyed.select(_KEY).distinct().collect()]
-    if not new_keys:
-        return []
     values, moments, rows = batch_states(keyed, F.col(_KEY), numeric, categorical)
-    if values is not None:
-        _write_state(values, f"{state_root}/{VALUES}")
-    if moments is not None:
-        _write_state(moments, f"{state_root}/{MOMENTS}")
-    _write_state(rows, f"{state_root}/{ROWS}")
+    rows = materialize(rows)
+    new_keys = [r[BATCH] for r in rows.select(BATCH).collect()]
+    if new_keys:
+        _store(values, moments, rows, state_root)
     return new_keys
 
 
-def store_batch(df: DataFrame, key: str, state_root: str, numeric: Sequence[str], categorical: Sequence[str]) -> None:
-    """Store (or replace) the state of one batch, such as a stream's micro-batch."""
+def outside_days(instant: str, days: Sequence[int]) -> Column:
+    """Condition: the timestamp column is NULL or on none of these UTC days (counted from 1970-01-01).
+
+    Neighbouring days are one range, and ranges reach the file scan, which then
+    skips the row groups of these days.
+    """
+    known = set(days)
+    starts = sorted(d for d in known if d - 1 not in known)
+    ends = sorted(d + 1 for d in known if d + 1 not in known)
+    at = F.col(f"`{instant}`")
+
+    def midnight(day: int) -> Column:
+        return F.timestamp_micros(F.lit(day * _DAY_MICROS))
+
+    keep = at.isNull() | (at < midnight(starts[0])) | (at >= midnight(ends[-1]))
+    for end, start in zip(ends, starts[1:]):
+        keep |= (at >= midnight(end)) & (at < midnight(start))
+    return keep
+
+
+def merge_days(df: DataFrame, instant: str, state_root: str) -> list[str]:
+    """``merge_batches`` by the UTC day of a timestamp column, without reading merged days again."""
+    stored = _read_state(df.sparkSession, state_root, ROWS).where(F.col(BATCH) != NO_KEY)
+    done = [r[0] for r in stored.select(F.unix_date(F.col(BATCH).cast("date"))).distinct().collect()]
+    fresh = df.where(outside_days(instant, done)) if done else df
+    return merge_batches(fresh, utc_date(F.col(f"`{instant}`")), state_root)
+
+
+def store_batch(
+    df: DataFrame,
+    key: str,
+    state_root: str,
+    numeric: Sequence[str],
+    categorical: Sequence[str],
+    onto: str | None = None,
+) -> None:
+    """Store (or replace) the state of one batch; with ``onto``, together with the state stored under that key."""
     values, moments, rows = batch_states(df, F.lit(key), numeric, categorical)
-    if values is not None:
-        _write_state(values, f"{state_root}/{VALUES}")
-    if moments is not None:
-        _write_state(moments, f"{state_root}/{MOMENTS}")
-    _write_state(rows, f"{state_root}/{ROWS}")
+    if onto is not None:
+
+        def with_earlier(new: DataFrame, kind: str) -> DataFrame:
+            earlier = _read_state(df.sparkSession, state_root, kind).where(F.col(BATCH) == onto)
+            return new.unionByName(earlier.withColumn(BATCH, F.lit(key)))
+
+        if values is not None:
+            values = with_earlier(values, VALUES).groupBy(BATCH, "_pos", "_value").agg(F.sum("n").alias("n"))
+        if moments is not None:
+            moments = _merged_moments(with_earlier(moments, MOMENTS)).withColumn(BATCH, F.lit(key))
+        rows = with_earlier(rows, ROWS).groupBy(BATCH).agg(F.sum("rows").alias("rows"))
+    _store(values, moments, rows, state_root)
+
+
+def _merged_moments(moments: DataFrame) -> DataFrame:
+    """``(_pos, cnt, mean, m2, lo, hi)`` of all batches together."""
+    first = moments.groupBy("_pos").agg(
+        F.sum("cnt").alias("cnt"),
+        F.try_divide(F.sum(F.col("cnt") * F.col("mean")), F.sum("cnt")).alias("mean"),
+        F.min("lo").alias("lo"),
+        F.max("hi").alias("hi"),
+    )
+    apart = F.col("cnt") * F.pow(F.col("mean") - F.col("all_mean"), 2)
+    spread = (
+        moments.join(first.select("_pos", F.col("mean").alias("all_mean")), "_pos")
+        .groupBy("_pos")
+        .agg(F.sum(F.col("m2") + apart).alias("m2"))
+    )
+    return first.join(spread, "_pos").select("_pos", "cnt", "mean", "m2", "lo", "hi")
 
 
 def report_from_state(
@@ -157,13 +222,17 @@ def report_from_state(
     numeric: Sequence[str],
     categorical: Sequence[str],
     stats: Sequence[str] = FREQUENCY_STATS,
+    largest: bool = False,
 ) -> DataFrame:
-    """The profile report of all stored batches, merged.
+    """The profile report of all stored batches, merged, or of the one with most rows (``largest``).
 
     Only batches with a stored row count take part, so a batch whose state is
     half written is ignored until it is stored again.
     """
-    complete = _read_state(spark, state_root, ROWS).select(BATCH).distinct()
+    complete = _read_state(spark, state_root, ROWS)
+    if largest:
+        complete = complete.orderBy(F.desc("rows")).limit(1)
+    complete = complete.select(BATCH).distinct()
     parts = []
     if categorical:
         values = _read_state(spark, state_root, VALUES)
@@ -180,25 +249,14 @@ def report_from_state(
         )
     if numeric:
         moments = _read_state(spark, state_root, MOMENTS).join(complete, BATCH, "left_semi")
-        first = moments.groupBy("_pos").agg(
-            F.sum("cnt").alias("n"),
-            (F.sum(F.col("cnt") * F.col("mean")) / F.sum("cnt")).alias("mu"),
-            F.min("lo").alias("lo"),
-            F.max("hi").alias("hi"),
-        )
-        spread = (
-            moments.join(first.select("_pos", "mu"), "_pos")
-            .groupBy("_pos")
-            .agg(F.sum(F.col("m2") + F.col("cnt") * F.pow(F.col("mean") - F.col("mu"), 2)).alias("m2"))
-        )
         # Every column has its rows, also before the first value.
         listed = spark.createDataFrame(list(enumerate(numeric)), "_pos int, _name string")
-        merged = listed.join(first.join(spread, "_pos", "left"), "_pos", "left")
+        merged = listed.join(_merged_moments(moments), "_pos", "left")
         names = F.col("_name")
         value_of = {
-            "count": F.coalesce(F.col("n"), F.lit(0)).cast("double"),
-            "mean": F.col("mu"),
-            "stddev": F.when(F.col("n") >= 2, F.sqrt(F.col("m2") / (F.col("n") - 1))),
+            "count": F.coalesce(F.col("cnt"), F.lit(0)).cast("double"),
+            "mean": F.col("mean"),
+            "stddev": F.when(F.col("cnt") >= 2, F.sqrt(F.col("m2") / (F.col("cnt") - 1))),
             "min": F.col("lo") + F.lit(0.0),
             "max": F.col("hi") + F.lit(0.0),
         }
@@ -219,6 +277,13 @@ def incremental_profile(df: DataFrame, batch: Column, state_root: str) -> DataFr
     return report_from_state(df.sparkSession, state_root, numeric, categorical)
 
 
+def incremental_daily_profile(df: DataFrame, instant: str, state_root: str) -> DataFrame:
+    """``incremental_profile`` by the UTC day of a timestamp column; the scan skips days already merged."""
+    numeric, categorical = split_roles(df)
+    merge_days(df, instant, state_root)
+    return report_from_state(df.sparkSession, state_root, numeric, categorical)
+
+
 def upsert_daily_profiles(df: DataFrame, day: str, table_path: str) -> DataFrame:
     """Profile each ``day`` group of ``df`` and store it, replacing those days' rows.
 
@@ -235,3 +300,38 @@ def upsert_daily_profiles(df: DataFrame, day: str, table_path: str) -> DataFrame
     return stored.select(
         F.col(day).cast(day_type).alias(day), COLUMN_NAME, COLUMN_VALUE, STATS_TYPE, STATS_VALUE
     )
+
+
+def profile_drift(stored: DataFrame, day: str) -> DataFrame:
+    """Compare every stored daily profile with that of the latest earlier day.
+
+    ``stored`` is the table of ``upsert_daily_profiles``. Returns one row per day
+    and report row of either day: ``day``, ``previous_on``, the report row's
+    name, value and statistic, ``status`` (``new``, ``vanished`` or ``kept``),
+    ``previous_value`` and ``value``. The first day and the NULL day have no rows.
+    """
+    on = F.col(f"`{day}`")
+    # One row per calendar day, so a single ordered window holds them all.
+    calendar = Window.orderBy("_day")
+    days = stored.where(on.isNotNull()).select(on.alias("_day")).distinct()
+    days = days.select("_day", F.lag("_day").over(calendar).alias("_before"), F.lead("_day").over(calendar).alias("_after"))
+    # Every report row counts for its own day and for the day after it.
+    sides = F.array(
+        F.struct(F.col("_day").alias("_on"), F.col("_before").alias("previous_on"), F.lit(True).alias("_current")),
+        F.struct(F.col("_after").alias("_on"), F.col("_day").alias("previous_on"), F.lit(False).alias("_current")),
+    )
+    report = [COLUMN_NAME, COLUMN_VALUE, STATS_TYPE]
+    rows = stored.join(days, on == F.col("_day")).select(*report, STATS_VALUE, F.inline(sides))
+    current = F.col("_current")
+    compared = (
+        rows.where("_on IS NOT NULL AND previous_on IS NOT NULL")
+        .groupBy("_on", "previous_on", *report)
+        .agg(
+            F.bool_or(current).alias("_here"),
+            F.bool_or(~current).alias("_there"),
+            F.max(F.when(~current, F.col(STATS_VALUE))).alias("previous_value"),
+            F.max(F.when(current, F.col(STATS_VALUE))).alias("value"),
+        )
+    )
+    status = F.when(~F.col("_there"), "new").when(~F.col("_here"), "vanished").otherwise("kept")
+    return compared.select(F.col("_on").alias(day), "previous_on", *report, status.alias("status"), "previous_value", "value")

@@ -13,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldscope.functions.labels import utc_date
 from fieldscope.functions.numbers import parse_number_text
 from fieldscope.operators.frequency import frequencies, value_counts, value_percentages
 from fieldscope.operators.overview import column_overview, top_values
@@ -21,7 +20,7 @@ from fieldscope.operators.roles import column_roles, split_roles
 from fieldscope.operators.sketches import approx_distinct, approx_quantiles, approx_top_values, sampled_profile
 from fieldscope.operators.summary import column_summary, summaries
 from fieldscope.plans import feeds
-from fieldscope.plans.incremental import incremental_profile, upsert_daily_profiles
+from fieldscope.plans.incremental import incremental_daily_profile, profile_drift, upsert_daily_profiles
 from fieldscope.plans.job import (
     ALLSTATS,
     FREQ_ALL,
@@ -272,6 +271,11 @@ def legacy_declared_profile(spark: SparkSession, folder: str) -> DataFrame:
     return profile(rows.drop("line_id"))
 
 
+def layout_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Profile of all legacy and of all current feed files, under the declared field names."""
+    return feeds.profile_layouts(feed_lines(spark, folder))
+
+
 # -- sinks and command-line jobs ------------------------------------------------------------
 
 
@@ -365,9 +369,14 @@ def request_queue_run(spark: SparkSession, folder: str) -> DataFrame:
 def activity_profile_by_ingest_day(spark: SparkSession, folder: str) -> DataFrame:
     """Profile built by merging per-ingest-day states (UTC date of received_at) into stored state."""
     activity = table(spark, folder, ACTIVITY)
-    return incremental_profile(activity, utc_date(F.col("received_at")), scratch_path(spark, "activity-state"))
+    return incremental_daily_profile(activity, "received_at", scratch_path(spark, "activity-state"))
 
 
 def daily_activity_profiles(spark: SparkSession, folder: str) -> DataFrame:
     """Profile of each booked day, stored partitioned by day; reruns replace a day's rows."""
     return upsert_daily_profiles(table(spark, folder, ACTIVITY), "booked_on", scratch_path(spark, "daily-profiles"))
+
+
+def activity_profile_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """What changed in the profile of each booked day since the booked day before it."""
+    return profile_drift(daily_activity_profiles(spark, folder), "booked_on")

@@ -27,10 +27,18 @@ def named_feed_lines(lines: DataFrame) -> DataFrame:
     Four-field lines leave ``booked_on`` and ``channel`` NULL; files of any
     other width give no rows. A header line is ordinary data.
     """
+    return lines_with_layout(lines).drop("layout")
+
+
+def lines_with_layout(lines: DataFrame) -> DataFrame:
+    """``named_feed_lines`` with each file's field count as ``layout``."""
     kept, _ = regular_lines(split_lines(lines))
     kept = kept.filter(F.col("width").isin(len(LEGACY_FIELDS), len(CURRENT_FIELDS)))
     return kept.select(
-        "line_id", "file_name", *[F.get("fields", i).alias(name) for i, name in enumerate(CURRENT_FIELDS)]
+        "line_id",
+        "file_name",
+        F.col("width").cast("int").alias("layout"),
+        *[F.get("fields", i).alias(name) for i, name in enumerate(CURRENT_FIELDS)],
     )
 
 
