@@ -10,9 +10,12 @@ batch:
 * ``rows``: ``(batch, rows)``, written last, so a batch counts as merged only
   once all of its state is stored.
 
-States are written per batch with dynamic partition overwrite, so rerunning
-or replaying a batch replaces its state instead of adding to it. The report
-merges all batches: label counts add up; counts, means and squared
+Each merge writes one folder per state, ``written=0``, ``written=1`` and so on,
+however many batches it holds. Of a batch that was stored more than once, the
+latest state counts, and a merge that stopped half-way is overwritten by the
+next one.
+
+The report merges all batches: label counts add up; counts, means and squared
 deviations combine with the parallel-variance formula; minima and maxima
 combine with Spark's own ``min``/``max`` (NaN is largest, so a NaN maximum
 and a minimum ignoring NaN carry over exactly). The result equals the
@@ -45,16 +48,18 @@ from fieldscope.plans.report import (
     conform,
     empty_report,
 )
-from fieldscope.sources.sinks import materialize, path_exists
+from fieldscope.sources.sinks import path_exists
 
 BATCH = "batch"
 VALUES = "values"
 MOMENTS = "moments"
 ROWS = "rows"
+#: Number of the merge that stored a state.
+WRITTEN = "written"
 _SCHEMAS = {
-    VALUES: "_pos int, _value string, n bigint, batch string",
-    MOMENTS: "_pos int, cnt bigint, mean double, m2 double, lo double, hi double, batch string",
-    ROWS: "rows bigint, batch string",
+    VALUES: "batch string, _pos int, _value string, n bigint, written int",
+    MOMENTS: "batch string, _pos int, cnt bigint, mean double, m2 double, lo double, hi double, written int",
+    ROWS: "batch string, rows bigint, written int",
 }
 _KEY = "_batch_key"
 #: Batch of the rows whose key is NULL.
@@ -71,8 +76,8 @@ def _read_state(spark: SparkSession, state_root: str, kind: str) -> DataFrame:
 
 
 def _write_state(df: DataFrame, path: str) -> None:
-    # Cluster by batch, so each batch folder gets few files; a large batch is split over several tasks.
-    df.hint("rebalance", F.col(BATCH)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BATCH).parquet(path)
+    # Written by the tasks of the aggregation, which share out even a single large column by its values.
+    df.write.mode("overwrite").parquet(path)
 
 
 def batch_states(
@@ -109,17 +114,25 @@ def batch_states(
     return values, moments, rows
 
 
-def merged_batches(spark: SparkSession, state_root: str) -> list[str]:
-    """Batch keys whose state is completely stored (one small list read)."""
-    return [r[BATCH] for r in _read_state(spark, state_root, ROWS).select(BATCH).distinct().collect()]
+def _store(
+    values: DataFrame | None, moments: DataFrame | None, rows: DataFrame, state_root: str, written: int
+) -> DataFrame:
+    """Store the states of one merge, row counts last, and return the stored row counts."""
+    spark = rows.sparkSession
+    if moments is not None:
+        _write_state(moments, f"{state_root}/{MOMENTS}/{WRITTEN}={written}")
+    if values is not None:
+        _write_state(values, f"{state_root}/{VALUES}/{WRITTEN}={written}")
+        # Every row has one label in the first column, so the input need not be read again.
+        first = _read_state(spark, state_root, VALUES).where((F.col(WRITTEN) == written) & (F.col("_pos") == 0))
+        rows = first.groupBy(BATCH).agg(F.sum("n").alias("rows"))
+    _write_state(rows, f"{state_root}/{ROWS}/{WRITTEN}={written}")
+    return _read_state(spark, state_root, ROWS).where(F.col(WRITTEN) == written)
 
 
-def _store(values: DataFrame | None, moments: DataFrame | None, rows: DataFrame, state_root: str) -> None:
-    if values is not None:
-        _write_state(values, f"{state_root}/{VALUES}")
-    if moments is not None:
-        _write_state(moments, f"{state_root}/{MOMENTS}")
-    _write_state(rows, f"{state_root}/{ROWS}")
+def _next_writing(spark: SparkSession, state_root: str) -> int:
+    last = _read_state(spark, state_root, ROWS).agg(F.max(WRITTEN)).first()[0]
+    return 0 if last is None else last + 1
 
 
 def merge_batches(
@@ -133,18 +146,14 @@ def merge_batches(
     All new batches are reduced in one job per state, however many there are.
     """
     spark = df.sparkSession
-    done = merged_batches(spark, state_root)
     numeric, categorical = split_roles(df, subset)
     keyed = df.withColumn(_KEY, F.coalesce(batch.cast("string"), F.lit(NO_KEY)))
-    if done:
-        seen = spark.createDataFrame([(k,) for k in done], f"{_KEY} string")
-        keyed = keyed.join(seen, _KEY, "left_anti")
-    values, moments, rows = batch_states(keyed, F.col(_KEY), numeric, categorical)
-    rows = materialize(rows)
-    new_keys = [r[BATCH] for r in rows.select(BATCH).collect()]
-    if new_keys:
-        _store(values, moments, rows, state_root)
-    return new_keys
+    written = _next_writing(spark, state_root)
+    if written:
+        done = _read_state(spark, state_root, ROWS).select(F.col(BATCH).alias(_KEY)).distinct()
+        keyed = keyed.join(done, _KEY, "left_anti")
+    stored = _store(*batch_states(keyed, F.col(_KEY), numeric, categorical), state_root, written)
+    return [r[BATCH] for r in stored.select(BATCH).collect()]
 
 
 def outside_days(instant: str, days: Sequence[int]) -> Column:
@@ -181,22 +190,29 @@ def store_batch(
     state_root: str,
     numeric: Sequence[str],
     categorical: Sequence[str],
-    onto: str | None = None,
+    written: int | None = None,
+    onto: int | None = None,
 ) -> None:
-    """Store (or replace) the state of one batch; with ``onto``, together with the state stored under that key."""
+    """Store (or replace) the state of one batch.
+
+    ``written`` names an earlier writing to overwrite, and ``onto`` one whose
+    state is added to this batch.
+    """
     values, moments, rows = batch_states(df, F.lit(key), numeric, categorical)
     if onto is not None:
 
         def with_earlier(new: DataFrame, kind: str) -> DataFrame:
-            earlier = _read_state(df.sparkSession, state_root, kind).where(F.col(BATCH) == onto)
-            return new.unionByName(earlier.withColumn(BATCH, F.lit(key)))
+            earlier = _read_state(df.sparkSession, state_root, kind).where(F.col(WRITTEN) == onto)
+            return new.unionByName(earlier.drop(WRITTEN).withColumn(BATCH, F.lit(key)))
 
         if values is not None:
             values = with_earlier(values, VALUES).groupBy(BATCH, "_pos", "_value").agg(F.sum("n").alias("n"))
         if moments is not None:
             moments = _merged_moments(with_earlier(moments, MOMENTS)).withColumn(BATCH, F.lit(key))
         rows = with_earlier(rows, ROWS).groupBy(BATCH).agg(F.sum("rows").alias("rows"))
-    _store(values, moments, rows, state_root)
+    if written is None:
+        written = _next_writing(df.sparkSession, state_root)
+    _store(values, moments, rows, state_root, written)
 
 
 def _merged_moments(moments: DataFrame) -> DataFrame:
@@ -231,12 +247,13 @@ def report_from_state(
     """
     complete = _read_state(spark, state_root, ROWS)
     if largest:
-        complete = complete.orderBy(F.desc("rows")).limit(1)
-    complete = complete.select(BATCH).distinct()
+        complete = complete.orderBy(F.desc("rows")).limit(1).select(BATCH, WRITTEN)
+    else:
+        complete = complete.groupBy(BATCH).agg(F.max(WRITTEN).alias(WRITTEN))
     parts = []
     if categorical:
         values = _read_state(spark, state_root, VALUES)
-        counts = values.join(complete, BATCH, "left_semi").groupBy("_pos", "_value").agg(F.sum("n").alias("_n"))
+        counts = values.join(complete, [BATCH, WRITTEN], "left_semi").groupBy("_pos", "_value").agg(F.sum("n").alias("_n"))
         totals = counts.groupBy("_pos").agg(F.sum("_n").alias("_total"))
         names = F.element_at(F.array(*[F.lit(c) for c in categorical]), F.col("_pos") + 1)
         value_of = {FREQUENCY: F.col("_n").cast("double"), PERCENTAGE: percent_double(F.col("_n"), F.col("_total"))}
@@ -248,7 +265,7 @@ def report_from_state(
             )
         )
     if numeric:
-        moments = _read_state(spark, state_root, MOMENTS).join(complete, BATCH, "left_semi")
+        moments = _read_state(spark, state_root, MOMENTS).join(complete, [BATCH, WRITTEN], "left_semi")
         # Every column has its rows, also before the first value.
         listed = spark.createDataFrame(list(enumerate(numeric)), "_pos int, _name string")
         merged = listed.join(_merged_moments(moments), "_pos", "left")
