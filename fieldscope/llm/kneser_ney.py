@@ -13,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -183,14 +184,11 @@ def _lowest_count(grams: DataFrame) -> int:
     return lowest
 
 
-def log_loss(model: Model, text: Column) -> Column:
-    """``loss`` (negative log probability) and ``size`` (characters) of each text."""
-    from pyspark.sql import SparkSession
-
-    shared = SparkSession.active().sparkContext.broadcast(model)
+def log_loss(model: Broadcast, text: Column) -> Column:
+    """``loss`` (negative log probability) and ``size`` (characters) of each text, by a broadcast model."""
 
     def score(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([text_log_loss(shared.value, x) for x in texts], columns=["loss", "size"])
+        return pd.DataFrame([text_log_loss(model.value, x) for x in texts], columns=["loss", "size"])
 
     score.__annotations__ = {"texts": pd.Series, "return": pd.DataFrame}
     return F.pandas_udf(score, "loss double, size bigint")(text)
