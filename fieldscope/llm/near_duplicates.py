@@ -12,6 +12,10 @@ Candidates are then confirmed on the full shingle sets. A first pass looks only
 adjacent documents and confirms the best candidate of each, which joins most of
 every group. A second pass looks further, but only for documents of groups still
 apart. A large group of copies thus costs a few comparisons per member.
+
+Where more documents share a prefix than the second pass looks at, as those with a
+common template do, a third pass finds every remaining pair. It joins the documents
+of different groups on their rarest shingles, as two similar documents must share one.
 """
 
 from __future__ import annotations
@@ -41,6 +45,9 @@ _NEIGHBOURS = 16
 #: Five standard deviations of a 256-value estimate below the similarity asked for.
 _ESTIMATE_MARGIN = 0.13
 _BLOCK = 4096
+#: Documents, about, whose shingles tell the frequent ones, and how many of them must have one.
+_SAMPLED_DOCS = 2000
+_FREQUENT_IN = 3
 
 
 def _multipliers() -> np.ndarray:
@@ -80,7 +87,10 @@ def signatures(docs: DataFrame) -> DataFrame:
 
 
 def _neighbours(steps: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
-    """Pairs of rows of different groups, at most ``steps`` apart in a sorted partition, that share enough values."""
+    """Pairs of rows of different groups, at most ``steps`` apart in a sorted partition, that share enough values.
+
+    A row that shares them with a row further away too is also returned alone, with ``b`` NULL.
+    """
 
     def pair(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held = None
@@ -94,7 +104,12 @@ def _neighbours(steps: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.Da
                 near[: max(0, old - step)] = False
                 a, b = doc[:-step][near], doc[step:][near]
                 yield pd.DataFrame({"a": np.minimum(a, b), "b": np.maximum(a, b)})
-            held = rows.tail(steps)
+            beyond = steps + 1
+            if len(rows) > beyond:
+                near = (tree[:-beyond] == tree[beyond:]) & (prefix[:-beyond] == prefix[beyond:])
+                crowded = np.union1d(doc[:-beyond][near], doc[beyond:][near])
+                yield pd.DataFrame({"a": crowded, "b": pd.array([None] * len(crowded), "Int64")})
+            held = rows.tail(beyond)
 
     return pair
 
@@ -121,7 +136,10 @@ def _similar(a: pd.Series, b: pd.Series) -> pd.Series:
 
 
 def _candidates(docs: DataFrame, steps: int) -> DataFrame:
-    """Pairs ``a`` < ``b`` of documents of different groups that stand close in a sorted order."""
+    """Pairs ``a`` < ``b`` of documents of different groups that stand close in a sorted order.
+
+    A document with more places to look at than ``steps`` has a row with ``b`` NULL besides.
+    """
     placed = docs.select("doc", "group", "keys", F.posexplode("keys").alias("tree", "key")).select(
         "doc", "group", "tree", "key", F.get("keys", (F.col("tree") + 1) % TREES).alias("tail")
     )
@@ -130,6 +148,69 @@ def _candidates(docs: DataFrame, steps: int) -> DataFrame:
     return sorted_rows.mapInPandas(_neighbours(steps), "a bigint, b bigint").distinct()
 
 
+def _frequent_shingles(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Shingles that many documents have, sorted, and in how many of a sample they are."""
+
+    def spread(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for text in batch["text"]:
+                yield pd.DataFrame({"shingle": shingle_set(text, SHINGLE_WORDS).view(np.int64)})
+
+    every = max(1, docs.count() // _SAMPLED_DOCS)
+    sample = docs.where(F.pmod(F.xxhash64("doc"), F.lit(every)) == 0).select("text")
+    counts = sample.mapInPandas(spread, "shingle bigint").groupBy("shingle").count().where(F.col("count") >= _FREQUENT_IN)
+    found = counts.toPandas().sort_values("shingle")
+    return found["shingle"].to_numpy(np.int64), found["count"].to_numpy(np.int64)
+
+
+def _rarest_shingles(docs: DataFrame) -> DataFrame:
+    """The shingles of each document of which a similar one, no longer than it, must have one.
+
+    ``place`` counts from the rarest. Those that a similar document of at least
+    the same length must have one of are ``few``. The order of shingles is the same
+    for all documents, so that only the speed depends on the sample behind it.
+    """
+    frequent, counts = _frequent_shingles(docs)
+
+    def pick(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for doc, group, text in zip(batch["doc"], batch["group"], batch["text"]):
+                found = shingle_set(text, SHINGLE_WORDS).view(np.int64)
+                size = len(found)
+                often = np.zeros(size, np.int64)
+                if len(frequent):
+                    at = np.minimum(np.searchsorted(frequent, found), len(frequent) - 1)
+                    often = np.where(frequent[at] == found, counts[at], 0)
+                must_share = -(-SIMILARITY_PERCENT * size // 100)
+                must_share_longer = -(-2 * SIMILARITY_PERCENT * size // (100 + SIMILARITY_PERCENT))
+                place = np.arange(size - must_share + 1)
+                rarest = found[np.lexsort((found, often))[: len(place)]]
+                few = place <= size - must_share_longer
+                yield pd.DataFrame({"shingle": rarest, "doc": doc, "group": group, "size": size, "place": place, "few": few})
+
+    return docs.select("doc", "group", "text").mapInPandas(
+        pick, "shingle bigint, doc bigint, group bigint, size int, place int, few boolean"
+    )
+
+
+def _sharing_rare_shingles(docs: DataFrame) -> DataFrame:
+    """Pairs ``a`` < ``b`` of documents of different groups, with every pair that is similar enough.
+
+    Groups are matched before their members, so a large group is never paired with itself.
+    """
+    rarest = materialize(_rarest_shingles(docs))
+    short = rarest.where("few").select("shingle", *[F.col(c).alias(f"{c}_a") for c in ("doc", "group", "size", "place")])
+    long = rarest.select("shingle", *[F.col(c).alias(f"{c}_b") for c in ("doc", "group", "size", "place")])
+    groups = short.select("shingle", "group_a").distinct().join(long.select("shingle", "group_b").distinct(), "shingle")
+    met = groups.where("group_a <> group_b").join(short, ["shingle", "group_a"]).join(long, ["shingle", "group_b"])
+    # At the first shingle that two documents share, only those after it can be shared too.
+    most = F.least(F.col("size_a") - F.col("place_a"), F.col("size_b") - F.col("place_b"))
+    enough = (100 + SIMILARITY_PERCENT) * most >= SIMILARITY_PERCENT * (F.col("size_a") + F.col("size_b"))
+    return met.where((F.col("size_a") <= F.col("size_b")) & enough).select(
+        F.least("doc_a", "doc_b").alias("a"), F.greatest("doc_a", "doc_b").alias("b")
+    ).distinct()
+
+
 def _promising(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     """The pairs whose signatures are similar, with the estimated similarity."""
     keys_a = docs.select(F.col("doc").alias("a"), F.col("keys").alias("keys_a"))
@@ -165,7 +246,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         .groupBy("content")
         .agg(F.min("doc_id").alias("doc"), F.first("keys").alias("keys"))
     )
-    adjacent = materialize(_candidates(groups.withColumn("group", F.col("doc")), 1))
+    adjacent = materialize(_candidates(groups.withColumn("group", F.col("doc")), 1).where("b IS NOT NULL"))
     # Whoever has a neighbour further on has an adjacent one too, so these are all the texts that are needed.
     involved = adjacent.select(F.col("a").alias("doc")).distinct().union(adjacent.select("b").distinct()).distinct()
     texts = materialize(
@@ -174,9 +255,16 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     best = _promising(adjacent, groups).groupBy("b").agg(F.max_by("a", "estimate").alias("a"))
     first = connected_components(_confirmed(best, texts))
     grouped = groups.join(first.withColumnRenamed("node", "doc"), "doc", "left").join(involved, "doc", "left_semi")
-    further = _candidates(grouped.withColumn("group", F.coalesce("component", "doc")), _NEIGHBOURS)
+    further = materialize(_candidates(grouped.withColumn("group", F.coalesce("component", "doc")), _NEIGHBOURS))
     # Written first, so that no task runs two Python workers at once.
-    links = first.toDF("a", "b").union(_confirmed(materialize(_promising(further, groups)), texts))
+    promising = materialize(_promising(further.where("b IS NOT NULL"), groups))
+    links = materialize(first.toDF("a", "b").union(_confirmed(promising, texts)))
+    crowded = further.where("b IS NULL").select(F.col("a").alias("doc"))
+    if not crowded.isEmpty():
+        joined = connected_components(links).withColumnRenamed("node", "doc")
+        apart = crowded.join(joined, "doc", "left").select("doc", F.coalesce("component", "doc").alias("group"))
+        left_over = _sharing_rare_shingles(materialize(apart.join(texts, "doc")))
+        links = links.union(_confirmed(materialize(_promising(left_over, groups)), texts))
     found = groups.select("content", "doc").join(
         connected_components(links).withColumnRenamed("node", "doc"), "doc", "left"
     )

@@ -76,6 +76,21 @@ def test_near_duplicates_against_all_pairs(spark):
     }
 
 
+def test_near_duplicates_among_documents_of_one_template(spark, monkeypatch):
+    # One place looked ahead makes a few documents as crowded as thousands are otherwise.
+    monkeypatch.setattr("fieldscope.llm.near_duplicates._NEIGHBOURS", 1)
+    # Any two documents are 0.70 alike by their template; each has one partner with which it is 0.77 alike.
+    template, texts = [f"t{i}" for i in range(284)], []
+    for pair in range(100):
+        shared = [f"p{pair}x{i}" for i in range(16)]
+        texts += [" ".join(template + shared + [f"d{pair}{side}x{i}" for i in range(44)]) for side in "ab"]
+    one, other = ({tuple(t.split()[i : i + 5]) for i in range(340)} for t in texts[:2])
+    assert 0.75 < len(one & other) / len(one | other) < 0.79
+    found = near_duplicates(spark.createDataFrame(list(enumerate(texts)), DOCS)).collect()
+    assert len(found) == len(texts)
+    assert [r.doc_id for r in found if r.component_id != r.doc_id - r.doc_id % 2] == []
+
+
 def test_one_document_of_each_group_stays(spark):
     copy = _words(*range(40))
     rows = [(1, copy), (2, copy), (3, "x"), (3, "x"), (None, copy), (4, None)]
