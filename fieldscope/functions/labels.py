@@ -61,8 +61,28 @@ def utc_date(col: Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(col) / F.lit(86_400_000_000)).cast("int"))
 
 
-def _sorted_map(col: Column) -> Column:
-    return F.map_from_entries(F.array_sort(F.map_entries(col)))
+def _holds_map(data_type: T.DataType) -> bool:
+    if isinstance(data_type, T.ArrayType):
+        return _holds_map(data_type.elementType)
+    if isinstance(data_type, T.StructType):
+        return any(_holds_map(f.dataType) for f in data_type.fields)
+    return isinstance(data_type, T.MapType)
+
+
+def _with_sorted_maps(col: Column, data_type: T.DataType) -> Column:
+    """The value with the entries of its maps, at any depth, in the order of their keys."""
+    if not _holds_map(data_type):
+        return col
+    if isinstance(data_type, T.ArrayType):
+        return F.transform(col, lambda x: _with_sorted_maps(x, data_type.elementType))
+    if isinstance(data_type, T.StructType):
+        fields = [_with_sorted_maps(col.getField(f.name), f.dataType).alias(f.name) for f in data_type.fields]
+        return F.when(col.isNotNull(), F.struct(*fields))
+    # Only keys are compared, as values may be maps, which have no order.
+    entries = F.array_sort(F.map_entries(col), lambda a, b: F.when(a["key"] < b["key"], -1).otherwise(1))
+    return F.map_from_entries(
+        F.transform(entries, lambda e: F.struct(e["key"], _with_sorted_maps(e["value"], data_type.valueType)))
+    )
 
 
 def value_label(col: Column, data_type: T.DataType) -> Column:
@@ -71,7 +91,7 @@ def value_label(col: Column, data_type: T.DataType) -> Column:
     Strings are kept exactly; booleans, dates, zone-less timestamps and
     integers use their SQL text; zoned timestamps are shown in UTC; binary is
     upper-case hex; arrays, structs and maps are compact JSON (map keys
-    sorted, NULL struct fields left out). Floating values are normalised so
+    sorted at every depth, NULL struct fields left out). Floating values are normalised so
     that ``-0.0`` and ``0.0`` share a label.
     """
     if isinstance(data_type, (T.StringType, T.VarcharType, T.CharType)):
@@ -82,10 +102,8 @@ def value_label(col: Column, data_type: T.DataType) -> Column:
         return F.hex(col)
     if isinstance(data_type, (T.FloatType, T.DoubleType)):
         return (col + F.lit(0.0).cast(data_type)).cast("string")
-    if isinstance(data_type, T.MapType):
-        return F.to_json(_sorted_map(col), _JSON_TIMES)
-    if isinstance(data_type, (T.ArrayType, T.StructType)):
-        return F.to_json(col, _JSON_TIMES)
+    if isinstance(data_type, (T.ArrayType, T.StructType, T.MapType)):
+        return F.to_json(_with_sorted_maps(col, data_type), _JSON_TIMES)
     return col.cast("string")
 
 

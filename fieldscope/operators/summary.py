@@ -105,3 +105,45 @@ def summaries(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) ->
         # Both sides have one row per column.
         named = listed.join(F.broadcast(grouped), "_var", "left").withColumn("count", F.coalesce("count", F.lit(0)))
     return conform(named.select(*_stat_rows(keys, F.col("_name"))), tuple(by))
+
+
+def summaries_by_level(df: DataFrame, columns: Sequence[str], levels: Sequence[Sequence[str]]) -> DataFrame:
+    """Summaries of the listed columns for several groupings at once, subtotals included.
+
+    Each level is a list of grouping columns; an empty one is the whole table. Returns
+    ``level`` (its columns joined by commas, or ``all``), the grouping columns of all
+    levels (NULL where a level does not use them), ``column_name``, ``count``, ``mean``,
+    ``stddev``, ``min`` and ``max``. A NULL key is a group of its own. An empty table
+    has no groups and so no rows. Unknown names raise ``ValueError``.
+
+    All levels come from one scan: each task first reduces its rows to one row per
+    level and group, so a group that holds most rows is as cheap as any other.
+    """
+    columns, levels = unique_names(columns), [unique_names(level) for level in levels]
+    keys = unique_names(k for level in levels for k in level)
+    unknown = [c for c in columns + keys if c not in df.columns]
+    if unknown or not columns or not levels:
+        raise ValueError(f"unknown column(s): {unknown}" if unknown else "no columns or no levels to summarise")
+    types = field_types(df)
+    # Own names inside, as a key may also be summarised.
+    renamed = df.select(
+        *[F.col(f"`{k}`").alias(f"k{i}") for i, k in enumerate(keys)],
+        *[as_double(F.col(f"`{c}`"), types[c]).alias(f"c{i}") for i, c in enumerate(columns)],
+    )
+    sets = [[F.col(f"k{keys.index(k)}") for k in level] for level in levels]
+    stats = [e for i in range(len(columns)) for e in _stat_exprs(F.col(f"c{i}"), f"c{i}_")]
+    used = [F.grouping(f"k{i}").alias(f"without{i}") for i in range(len(keys))]
+    grouped = renamed.groupingSets(sets, *[F.col(f"k{i}") for i in range(len(keys))]).agg(*used, *stats) if keys else renamed.agg(*stats)
+    # Which keys a row leaves out tells its level, as a NULL key alone does not.
+    level = F.concat_ws(",", *[F.when(F.col(f"without{i}") == 0, F.lit(k)) for i, k in enumerate(keys)])
+    rows = F.array(
+        *[
+            F.struct(F.lit(c).alias("column_name"), *[F.col(f"c{i}_{stat}").alias(stat) for stat in SUMMARY_STATS])
+            for i, c in enumerate(columns)
+        ]
+    )
+    return grouped.select(
+        F.when(level == "", F.lit("all")).otherwise(level).alias("level"),
+        *[F.col(f"k{i}").alias(k) for i, k in enumerate(keys)],
+        F.inline(rows),
+    )

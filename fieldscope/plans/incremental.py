@@ -28,6 +28,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fieldscope.functions.labels import utc_date
 from fieldscope.functions.numbers import percent_double
@@ -42,6 +43,7 @@ from fieldscope.plans.report import (
     FREQUENCY_STATS,
     NUMBER,
     PERCENTAGE,
+    REPORT_SCHEMA,
     STATS_TYPE,
     STATS_VALUE,
     SUMMARY_STATS,
@@ -312,11 +314,10 @@ def upsert_daily_profiles(df: DataFrame, day: str, table_path: str) -> DataFrame
     # Cluster by day: few files per day folder; a busy day is split over several tasks.
     report = report.hint("rebalance", F.col(f"`{day}`"))
     report.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(day).parquet(table_path)
-    stored = df.sparkSession.read.parquet(table_path)
-    day_type = field_types(df)[day].simpleString()
-    return stored.select(
-        F.col(day).cast(day_type).alias(day), COLUMN_NAME, COLUMN_VALUE, STATS_TYPE, STATS_VALUE
-    )
+    # Declared types: read from folder names, text such as 007 would come back as a number.
+    schema = T.StructType([*REPORT_SCHEMA.fields, T.StructField(day, field_types(df)[day])])
+    stored = df.sparkSession.read.schema(schema).parquet(table_path)
+    return stored.select(F.col(f"`{day}`"), *REPORT_SCHEMA.names)
 
 
 def profile_drift(stored: DataFrame, day: str) -> DataFrame:

@@ -14,11 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldscope.functions.numbers import parse_number_text
+from fieldscope.operators.correlation import correlations
+from fieldscope.operators.crosstabs import associations, cross_frequencies
 from fieldscope.operators.frequency import frequencies, value_counts, value_percentages
+from fieldscope.operators.overlaps import column_overlaps
 from fieldscope.operators.overview import column_overview, top_values
 from fieldscope.operators.roles import column_roles, split_roles
 from fieldscope.operators.sketches import approx_distinct, approx_quantiles, approx_top_values, sampled_profile
-from fieldscope.operators.summary import column_summary, summaries
+from fieldscope.operators.summary import column_summary, summaries, summaries_by_level
 from fieldscope.plans import feeds
 from fieldscope.plans.incremental import incremental_daily_profile, profile_drift, upsert_daily_profiles
 from fieldscope.plans.job import (
@@ -176,6 +179,47 @@ def activity_scan(spark: SparkSession, folder: str) -> DataFrame:
     return table(spark, folder, ACTIVITY)
 
 
+# -- columns together -------------------------------------------------------------------------
+
+
+def scorecard_correlations(spark: SparkSession, folder: str) -> DataFrame:
+    """Correlation of every pair of scores and counts, to find questions that measure the same thing."""
+    scorecards = table(spark, folder, SCORECARDS)
+    return correlations(scorecards, split_roles(scorecards.drop("scorecard_id"))[0])
+
+
+def activity_cross_frequencies(spark: SparkSession, folder: str) -> DataFrame:
+    """Two-way frequencies of state and channel, dealer and financing, channel and rating."""
+    return cross_frequencies(
+        table(spark, folder, ACTIVITY), [("state", "channel"), ("dealer_code", "financed"), ("channel", "rating")]
+    )
+
+
+def activity_associations(spark: SparkSession, folder: str) -> DataFrame:
+    """How strongly the values of each two non-numeric activity columns go together."""
+    activity = table(spark, folder, ACTIVITY)
+    return associations(activity, split_roles(activity)[1])
+
+
+def domain_column_overlaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Which text columns of the dealer tables share values, to see what joins."""
+    return column_overlaps(spark, {t: table(spark, folder, t) for t in DOMAIN_TABLES})
+
+
+def activity_summaries_by_level(spark: SparkSession, folder: str) -> DataFrame:
+    """Summaries per dealer, per channel, per dealer and channel, and of all activity."""
+    return summaries_by_level(
+        table(spark, folder, ACTIVITY),
+        ["deals", "revenue", "unit_price", "discount_rate", "rating", "trade_ins"],
+        [[], ["dealer_code"], ["channel"], ["dealer_code", "channel"]],
+    )
+
+
+def feed_value_patterns(spark: SparkSession, folder: str) -> DataFrame:
+    """Shapes of the values of every feed field, to see which ones keep it from being numeric."""
+    return feeds.field_patterns(feed_lines(spark, folder))
+
+
 # -- estimates ------------------------------------------------------------------------------
 
 

@@ -95,6 +95,24 @@ def typed(value, kind):
     return q if abs(q) < Decimal("100000000") else None
 
 
+def legacy_row(fields):
+    """A line's state, dealer code, deals and revenue under their declared types, or None if it does not fit."""
+    if len(fields) != 4:
+        return None
+    state, dealer_code, deals, revenue = fields
+    if deals is not None:
+        if not re.fullmatch("[+-]?[0-9]+", deals) or not -(2**31) <= int(deals) < 2**31:
+            return None
+        deals = int(deals)
+    if revenue is not None:
+        if not re.fullmatch(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)", revenue):
+            return None
+        revenue = Decimal(revenue).quantize(Decimal(1), rounding=ROUND_HALF_UP)
+        if abs(revenue) >= 10**10:
+            return None
+    return state, dealer_code, deals, revenue
+
+
 def profile_file(lines):
     """Report rows (Column_Name, Column_Value, Stats_Type, Stats_Value) of one file."""
     width, rows = kept(lines)

@@ -204,3 +204,14 @@ def test_reports_by_key_keep_awkward_keys(spark, tmp_path):
     write_reports_by_key(df, target, "file_name", "|")
     back = read_report(spark, target, CSV, "|").select("file_name", "Column_Name", "Column_Value", "Stats_Type", "Stats_Value")
     assert sorted(map(tuple, back.collect())) == sorted(rows)
+
+
+def test_equal_maps_have_one_label_at_any_depth(spark):
+    one, other = "map('b', 1, 'a', 2)", "map('a', 2, 'b', 1)"
+    for shape in ("named_struct('m', {}, 'x', 1)", "array({}, NULL)", "map('k', {})", "array(named_struct('deep', map(1, {})))"):
+        df = spark.range(1).selectExpr(f"inline(array(named_struct('v', {shape.format(one)}), named_struct('v', {shape.format(other)})))")
+        counts = {r["Column_Value"]: r["Stats_Value"] for r in frequencies(df, ["v"], ["Frequency"]).collect()}
+        assert list(counts.values()) == [2.0], counts
+        assert '{"a":2,"b":1}' in next(iter(counts))
+    missing = spark.sql("SELECT CAST(NULL AS struct<m: map<string, int>>) AS v")
+    assert frequencies(missing, ["v"], ["Frequency"]).first()["Column_Value"] is None

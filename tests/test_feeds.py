@@ -1,5 +1,7 @@
 """Feed parsing, checks, inference and per-file profiles against a Python model."""
 
+import re
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -7,6 +9,7 @@ import feed_model as M
 from compare import assert_same_rows, data_dir
 from fieldscope.functions.text import split_fields
 from fieldscope.plans import warehouse as wh
+from fieldscope.sources.feed_checks import typed_legacy_lines
 from pyspark.sql import functions as F
 
 
@@ -83,19 +86,61 @@ def test_named_and_typed_scans(spark, raw_rows):
     named = {r["line_id"]: r for r in wh.feed_named_lines(spark, folder).collect()}
     typed = {r["line_id"]: r for r in wh.feed_typed_legacy_lines(spark, folder).collect()}
     quarantine = {r["line_id"] for r in wh.feed_typed_legacy_quarantine(spark, folder).collect()}
+    expected_named, expected_typed, expected_quarantine = {}, {}, set()
     for name, lines in M.files(raw_rows).items():
         width, rows = M.kept(lines)
         kept_ids = {r[1] for r in rows}
         for _, line_id, fields in lines:
             if width in (4, 6) and line_id in kept_ids:
-                assert named[line_id]["dealer_code"] == fields[1]
-            else:
-                assert line_id not in named
+                expected_named[line_id] = (line_id, name, *fields, *[None] * (6 - width))
             if width == 4:
-                assert (line_id in typed) != (line_id in quarantine)
-                if line_id not in kept_ids:
-                    assert line_id in quarantine
-    assert typed, "legacy files exist in the sample"
+                row = M.legacy_row(fields)
+                if row is None:
+                    expected_quarantine.add(line_id)
+                else:
+                    expected_typed[line_id] = (line_id, *row)
+    assert expected_typed, "legacy files exist in the sample"
+    assert {k: tuple(r) for k, r in named.items()} == expected_named
+    assert {k: tuple(r) for k, r in typed.items()} == expected_typed
+    assert quarantine == expected_quarantine
+
+
+def test_declared_schema_of_awkward_numbers(spark):
+    # Lines made up to stand at the edges of the declared types.
+    fields = [
+        ("TX", "A1", "007", "0000000000012.50"),
+        ("TX", "A1", "+5", ".5"),
+        ("TX", "A1", "-2147483648", "-.49"),
+        ("TX", "A1", "2147483648", "1"),
+        ("TX", "A1", "", "9999999999.4"),
+        ("TX", "A1", "3", "9999999999.5"),
+        ("TX", "A1", "1.0", "1"),
+        ("TX", "A1", " 42", "5."),
+        ("TX", "A1", "4", "9.3e+03"),
+        ("", "", "", ""),
+    ]
+    rows = [(i, "f", i, ";", ";".join(x)) for i, x in enumerate(fields)]
+    lines = spark.createDataFrame(rows, "line_id bigint, file_name string, line_no int, sep string, line string")
+    typed, quarantine = typed_legacy_lines(lines)
+    expected = {i: M.legacy_row([x or None for x in row]) for i, row in enumerate(fields)}
+    assert {r["line_id"]: tuple(r)[1:] for r in typed.collect()} == {i: row for i, row in expected.items() if row}
+    assert {r["line_id"] for r in quarantine.collect()} == {i for i, row in expected.items() if not row}
+
+
+def test_patterns_match_model(spark, raw_rows):
+    got = [tuple(r) for r in wh.feed_value_patterns(spark, data_dir("sf0.01")).collect()]
+    expected = []
+    for name, lines in M.files(raw_rows).items():
+        width, rows = M.kept(lines)
+        for p in range(width):
+            by_pattern = {}
+            for value in (r[2][p] for r in rows if r[2][p] is not None):
+                shape = re.sub("[a-z]", "a", re.sub("[A-Z]", "A", re.sub("[0-9]", "9", value)))
+                by_pattern.setdefault(shape, []).append(value)
+            widest = {M.infer(values)[0] for values in by_pattern.values()} or {"int"}
+            assert M.infer([r[2][p] for r in rows])[0] == next(t for t in ("string", "decimal(10,2)", "int") if t in widest)
+            expected += [(name, f"_{p + 1}", s, len(v), min(v), M.infer(v)[0]) for s, v in by_pattern.items()]
+    assert sorted(got) == sorted(expected)
 
 
 def test_apply_types_to_largest_file_matches_model(spark, raw_rows):

@@ -128,3 +128,9 @@ def test_layout_profiles_count_every_kept_line(spark):
     assert frequencies == expected
     numbers = got.where("Column_Value = 'Number' AND Stats_Type IN ('count', 'mean', 'stddev', 'min', 'max')")
     assert {tuple(r)[:2] for r in numbers.collect()} >= {(w, c) for w in (4, 6) for c in ("deals", "revenue")}
+
+
+def test_text_days_are_kept_as_text(spark, tmp_path):
+    df = spark.createDataFrame([("007", "x"), ("08", "x"), ("7", "y"), (None, "z")], "day string, k string")
+    stored = incremental.upsert_daily_profiles(df, "day", str(tmp_path / "daily"))
+    assert {(r["day"], r["Column_Value"]) for r in stored.collect()} == {("007", "x"), ("08", "x"), ("7", "y"), (None, "z")}
