@@ -8,10 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldscope.llm import near_duplicates as duplicates
-from fieldscope.llm import embedding_duplicates, license_scan, quality, source_mixing, token_counts, url_templates, word_bpe
+from fieldscope.llm import embedding_duplicates, lexical_search, license_scan, quality, source_mixing, token_counts, url_templates
+from fieldscope.llm import virtual_slots, word_bpe
+from fieldscope.sources.sinks import scratch_path
 
 TOKEN_LIMIT = 4096
 MAX_REPEATS = 4.0
+SHARDS = 8
 URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
 
 
@@ -74,3 +77,28 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """Licence notices in every document."""
     return license_scan.scan_licenses(table(spark, folder, "documents"))
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return lexical_search.search(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """The shard of every document, all shards holding nearly the same number of bytes."""
+    text = F.coalesce("text", F.lit(""))
+    sized = table(spark, folder, "documents").select(
+        "doc_id", (F.octet_length(text) + 1).cast("bigint").alias("size"), F.crc32(text).alias("text_crc32")
+    )
+    placed = virtual_slots.assign_shards(sized, ["doc_id"], "size", SHARDS, scratch_path(spark, "slot-map"))
+    return placed.select(
+        "doc_id",
+        "size",
+        "text_crc32",
+        F.lit("bytes").alias("law"),
+        "shard",
+        F.col("place").cast("bigint").alias("slot"),
+        F.lit(None).cast("int").alias("grown_shard"),
+        "virtual_slot",
+        "map_version",
+    )
