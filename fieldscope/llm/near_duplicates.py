@@ -8,14 +8,12 @@ adapts to how crowded that part of the order is. Neighbours that share at least
 four values are candidates; two documents with a similarity of 0.75 share them
 in at least one order with a probability above 0.99999.
 
-Candidates are then confirmed on the full shingle sets. A first pass looks only at
-adjacent documents and confirms the best candidate of each, which joins most of
-every group. A second pass looks further, but only for documents of groups still
-apart. A large group of copies thus costs a few comparisons per member.
-
-Where more documents share a prefix than the second pass looks at, as those with a
-common template do, a third pass finds every remaining pair. It joins the documents
-of different groups on their rarest shingles, as two similar documents must share one.
+The most similar neighbour of each document is confirmed first, on the full shingle
+sets, which joins most of every group. Only the regions of a shared prefix that still hold
+several groups are then searched whole: first by signatures, to find the documents
+that may have a partner in another group, then by the shingle sets of these. Large regions are
+dealt out in blocks, each two of them to a task of their own, and tasks return a few
+links that join what is similar, never all pairs.
 """
 
 from __future__ import annotations
@@ -27,7 +25,7 @@ import pandas as pd
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, FloatType
+from pyspark.sql.types import FloatType
 
 from fieldscope.llm.batches import hold_few_texts
 from fieldscope.llm.components import connected_components
@@ -40,14 +38,11 @@ SIMILARITY_PERCENT = 75
 TREES = 32
 _LEVELS = 8
 _SHARED_BITS = 32
-#: Places looked ahead in the second pass.
-_NEIGHBOURS = 16
 #: Five standard deviations of a 256-value estimate below the similarity asked for.
-_ESTIMATE_MARGIN = 0.13
+_LEAST_ESTIMATE = SIMILARITY_PERCENT / 100 - 0.13
 _BLOCK = 4096
-#: Documents, about, whose shingles tell the frequent ones, and how many of them must have one.
-_SAMPLED_DOCS = 2000
-_FREQUENT_IN = 3
+#: Documents of a region, about, that a block holds.
+REGION_BLOCK = 500
 
 
 def _multipliers() -> np.ndarray:
@@ -86,32 +81,17 @@ def signatures(docs: DataFrame) -> DataFrame:
     )
 
 
-def _neighbours(steps: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
-    """Pairs of rows of different groups, at most ``steps`` apart in a sorted partition, that share enough values.
-
-    A row that shares them with a row further away too is also returned alone, with ``b`` NULL.
-    """
-
-    def pair(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held = None
-        for batch in batches:
-            rows = batch if held is None else pd.concat([held, batch], ignore_index=True)
-            old = len(rows) - len(batch)
-            tree, doc, group = (rows[c].to_numpy() for c in ("tree", "doc", "group"))
-            prefix = rows["key"].to_numpy(np.int64) >> np.int64(64 - _SHARED_BITS)
-            for step in range(1, min(steps, len(rows) - 1) + 1):
-                near = (tree[:-step] == tree[step:]) & (prefix[:-step] == prefix[step:]) & (group[:-step] != group[step:])
-                near[: max(0, old - step)] = False
-                a, b = doc[:-step][near], doc[step:][near]
-                yield pd.DataFrame({"a": np.minimum(a, b), "b": np.maximum(a, b)})
-            beyond = steps + 1
-            if len(rows) > beyond:
-                near = (tree[:-beyond] == tree[beyond:]) & (prefix[:-beyond] == prefix[beyond:])
-                crowded = np.union1d(doc[:-beyond][near], doc[beyond:][near])
-                yield pd.DataFrame({"a": crowded, "b": pd.array([None] * len(crowded), "Int64")})
-            held = rows.tail(beyond)
-
-    return pair
+def _neighbours(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Adjacent rows of a sorted partition that share enough values, as pairs ``a`` < ``b``."""
+    held = None
+    for batch in batches:
+        rows = batch if held is None else pd.concat([held, batch], ignore_index=True)
+        tree, doc = rows["tree"].to_numpy(), rows["doc"].to_numpy()
+        prefix = rows["key"].to_numpy(np.int64) >> np.int64(64 - _SHARED_BITS)
+        near = (tree[:-1] == tree[1:]) & (prefix[:-1] == prefix[1:])
+        a, b = doc[:-1][near], doc[1:][near]
+        yield pd.DataFrame({"a": np.minimum(a, b), "b": np.maximum(a, b)})
+        held = rows.tail(1)
 
 
 @F.pandas_udf(FloatType())
@@ -123,109 +103,153 @@ def _estimate(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series(same.mean(axis=1, dtype=np.float32))
 
 
-@F.pandas_udf(BooleanType())
-def _similar(a: pd.Series, b: pd.Series) -> pd.Series:
-    """Whether the full shingle sets of two texts are similar enough."""
-
-    def test(x: str, y: str) -> bool:
-        one, other = shingle_set(x, SHINGLE_WORDS), shingle_set(y, SHINGLE_WORDS)
-        shared = len(np.intersect1d(one, other, assume_unique=True))
-        return 100 * shared >= SIMILARITY_PERCENT * (len(one) + len(other) - shared)
-
-    return pd.Series([test(x, y) for x, y in zip(a, b)], dtype=bool)
-
-
-def _candidates(docs: DataFrame, steps: int) -> DataFrame:
-    """Pairs ``a`` < ``b`` of documents of different groups that stand close in a sorted order.
-
-    A document with more places to look at than ``steps`` has a row with ``b`` NULL besides.
-    """
-    placed = docs.select("doc", "group", "keys", F.posexplode("keys").alias("tree", "key")).select(
-        "doc", "group", "tree", "key", F.get("keys", (F.col("tree") + 1) % TREES).alias("tail")
+def _candidates(docs: DataFrame) -> DataFrame:
+    """Pairs ``a`` < ``b`` of documents that stand side by side in a sorted order."""
+    placed = docs.select("doc", "keys", F.posexplode("keys").alias("tree", "key")).select(
+        "doc", "tree", "key", F.get("keys", (F.col("tree") + 1) % TREES).alias("tail")
     )
     order = ["tree", "key", "tail", "doc"]
     sorted_rows = placed.repartitionByRange(*order).sortWithinPartitions(*order)
-    return sorted_rows.mapInPandas(_neighbours(steps), "a bigint, b bigint").distinct()
+    return sorted_rows.mapInPandas(_neighbours, "a bigint, b bigint").distinct()
 
 
-def _frequent_shingles(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Shingles that many documents have, sorted, and in how many of a sample they are."""
+def _nearest(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+    """Of the pairs whose signatures are similar, the most similar one of each document."""
+    keys_a = docs.select(F.col("doc").alias("a"), F.col("keys").alias("keys_a"))
+    keys_b = docs.select(F.col("doc").alias("b"), F.col("keys").alias("keys_b"))
+    rated = pairs.join(keys_a, "a").join(keys_b, "b").select("a", "b", _estimate("keys_a", "keys_b").alias("estimate"))
+    good = materialize(rated.where(F.col("estimate") >= _LEAST_ESTIMATE))
+    both = good.union(good.select("b", "a", "estimate"))
+    best = both.groupBy("a").agg(F.max(F.struct("estimate", "b"))["b"].alias("b"))
+    return best.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
-    def spread(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for text in batch["text"]:
-                yield pd.DataFrame({"shingle": shingle_set(text, SHINGLE_WORDS).view(np.int64)})
 
-    every = max(1, docs.count() // _SAMPLED_DOCS)
-    sample = docs.where(F.pmod(F.xxhash64("doc"), F.lit(every)) == 0).select("text")
-    counts = sample.mapInPandas(spread, "shingle bigint").groupBy("shingle").count().where(F.col("count") >= _FREQUENT_IN)
-    found = counts.toPandas().sort_values("shingle")
-    return found["shingle"].to_numpy(np.int64), found["count"].to_numpy(np.int64)
+def _shingle_sets(docs: DataFrame) -> DataFrame:
+    """The whole shingle set of each document, as ``shingles``."""
 
+    def spread(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield pd.DataFrame({"doc": batch["doc"], "shingles": [shingle_set(text, SHINGLE_WORDS).view(np.int64) for text in batch["text"]]})
 
-def _rarest_shingles(docs: DataFrame) -> DataFrame:
-    """The shingles of each document of which a similar one, no longer than it, must have one.
+    return docs.select("doc", "text").mapInPandas(spread, "doc bigint, shingles array<bigint>")
 
-    ``place`` counts from the rarest. Those that a similar document of at least
-    the same length must have one of are ``few``. The order of shingles is the same
-    for all documents, so that only the speed depends on the sample behind it.
-    """
-    frequent, counts = _frequent_shingles(docs)
 
-    def pick(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for doc, group, text in zip(batch["doc"], batch["group"], batch["text"]):
-                found = shingle_set(text, SHINGLE_WORDS).view(np.int64)
-                size = len(found)
-                often = np.zeros(size, np.int64)
-                if len(frequent):
-                    at = np.minimum(np.searchsorted(frequent, found), len(frequent) - 1)
-                    often = np.where(frequent[at] == found, counts[at], 0)
-                must_share = -(-SIMILARITY_PERCENT * size // 100)
-                must_share_longer = -(-2 * SIMILARITY_PERCENT * size // (100 + SIMILARITY_PERCENT))
-                place = np.arange(size - must_share + 1)
-                rarest = found[np.lexsort((found, often))[: len(place)]]
-                few = place <= size - must_share_longer
-                yield pd.DataFrame({"shingle": rarest, "doc": doc, "group": group, "size": size, "place": place, "few": few})
-
-    return docs.select("doc", "group", "text").mapInPandas(
-        pick, "shingle bigint, doc bigint, group bigint, size int, place int, few boolean"
+def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs whose shingle sets are similar enough."""
+    a = sets.select(F.col("doc").alias("a"), F.col("shingles").alias("set_a"))
+    b = sets.select(F.col("doc").alias("b"), F.col("shingles").alias("set_b"))
+    sized = pairs.join(a, "a").join(b, "b").select(
+        "a", "b", F.size(F.array_intersect("set_a", "set_b")).alias("shared"), (F.size("set_a") + F.size("set_b")).alias("sizes")
     )
+    return sized.where(100 * F.col("shared") >= SIMILARITY_PERCENT * (F.col("sizes") - F.col("shared"))).select("a", "b")
 
 
-def _sharing_rare_shingles(docs: DataFrame) -> DataFrame:
-    """Pairs ``a`` < ``b`` of documents of different groups, with every pair that is similar enough.
-
-    Groups are matched before their members, so a large group is never paired with itself.
-    """
-    rarest = materialize(_rarest_shingles(docs))
-    short = rarest.where("few").select("shingle", *[F.col(c).alias(f"{c}_a") for c in ("doc", "group", "size", "place")])
-    long = rarest.select("shingle", *[F.col(c).alias(f"{c}_b") for c in ("doc", "group", "size", "place")])
-    groups = short.select("shingle", "group_a").distinct().join(long.select("shingle", "group_b").distinct(), "shingle")
-    met = groups.where("group_a <> group_b").join(short, ["shingle", "group_a"]).join(long, ["shingle", "group_b"])
-    # At the first shingle that two documents share, only those after it can be shared too.
-    most = F.least(F.col("size_a") - F.col("place_a"), F.col("size_b") - F.col("place_b"))
-    enough = (100 + SIMILARITY_PERCENT) * most >= SIMILARITY_PERCENT * (F.col("size_a") + F.col("size_b"))
-    return met.where((F.col("size_a") <= F.col("size_b")) & enough).select(
-        F.least("doc_a", "doc_b").alias("a"), F.greatest("doc_a", "doc_b").alias("b")
-    ).distinct()
-
-
-def _promising(pairs: DataFrame, docs: DataFrame) -> DataFrame:
-    """The pairs whose signatures are similar, with the estimated similarity."""
-    keys_a = docs.select(F.col("doc").alias("a"), F.col("keys").alias("keys_a"))
-    keys_b = docs.select(F.col("doc").alias("b"), F.col("keys").alias("keys_b"))
-    rated = pairs.join(keys_a, "a").join(keys_b, "b").select("a", "b", _estimate("keys_a", "keys_b").alias("estimate"))
-    return rated.where(F.col("estimate") >= SIMILARITY_PERCENT / 100 - _ESTIMATE_MARGIN)
-
+_REGION = ["tree", "prefix"]
+_TASK = [*_REGION, "one", "other"]
 
-def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    text_a = texts.select(F.col("doc").alias("a"), F.col("text").alias("text_a"))
-    text_b = texts.select(F.col("doc").alias("b"), F.col("text").alias("text_b"))
-    return pairs.join(text_a, "a").join(text_b, "b").where(_similar("text_a", "text_b")).select("a", "b")
 
+def _dealt(rows: DataFrame, block: int, details: DataFrame) -> DataFrame:
+    """Rows, with the ``details`` of their documents, sorted so that those of different groups of a region meet in a task.
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
+    Regions of one group are left out. A region of up to ``block`` rows is one task. Of a larger one, each
+    two blocks meet in one, but for those of its largest group, whose members need not meet each other.
+    """
+    sizes = rows.groupBy(*_REGION, "group").agg(F.count(F.lit(1)).alias("n")).groupBy(*_REGION)
+    regions = sizes.agg(F.max(F.struct("n", "group")).alias("main"), F.sum("n").alias("n")).where("main.n < n")
+    regions = regions.select(
+        *_REGION,
+        F.col("main.group").alias("main"),
+        (F.col("n") <= block).alias("small"),
+        F.ceil(F.col("main.n") / block).cast("int").alias("mains"),
+        F.ceil((F.col("n") - F.col("main.n")) / block).cast("int").alias("others"),
+    )
+    main, place = F.col("group") == F.col("main"), F.xxhash64("doc")
+    own = F.when(main, F.pmod(place, F.col("mains"))).otherwise(F.col("mains") + F.pmod(place, F.col("others"))).cast("int")
+    met = F.sequence(F.when(main, F.col("mains")).otherwise(F.lit(0)), F.col("mains") + F.col("others") - 1)
+    tasks = F.transform(met, lambda x: F.struct(F.least(x, "own").alias("one"), F.greatest(x, "own").alias("other")))
+    alone = F.array(F.struct(F.lit(0).alias("one"), F.lit(0).alias("other")))
+    placed = rows.join(regions, _REGION).withColumn("own", own)
+    spread = placed.select(*rows.columns, F.inline(F.when(F.col("small"), alone).otherwise(tasks)))
+    return spread.join(details, "doc").repartition(*_TASK).sortWithinPartitions(*_TASK)
+
+
+def _whole_tasks(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame, np.ndarray]]:
+    """Rows of whole regions or blocks, with the number of each row's one."""
+    held = None
+    for batch in batches:
+        rows = batch if held is None else pd.concat([held, batch], ignore_index=True)
+        if not len(rows):
+            continue
+        names = rows[_TASK].to_numpy()
+        number = np.concatenate([[0], np.cumsum((names[1:] != names[:-1]).any(axis=1))])
+        end = int(np.searchsorted(number, number[-1]))
+        if end:
+            yield rows.iloc[:end], number[:end]
+        held = rows.iloc[end:]
+    if held is not None and len(held):
+        yield held, np.zeros(len(held), np.int64)
+
+
+def _with_partner(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The rows whose signature is similar to that of a row of another group."""
+    for rows, task in _whole_tasks(batches):
+        group, values = rows["group"].to_numpy(), np.stack(rows["keys"].to_numpy()).view(np.uint8)
+        found = np.zeros(len(rows), bool)
+        for step in range(1, len(rows)):
+            together = task[:-step] == task[step:]
+            if not together.any():
+                break
+            first = np.flatnonzero(together & (group[:-step] != group[step:]) & ~(found[:-step] & found[step:]))
+            near = first[(values[first] == values[first + step]).mean(axis=1) >= _LEAST_ESTIMATE]
+            found[near] = found[near + step] = True
+        yield rows.loc[found, ["doc", "group", *_REGION]]
+
+
+def _similar(sets: list[np.ndarray]) -> np.ndarray:
+    """Which of the shingle sets are similar enough to each other, as a matrix."""
+    sizes = np.array([len(x) for x in sets])
+    owners = np.repeat(np.arange(len(sets)), sizes)
+    _, columns, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    common = counts > 1
+    owners, columns = owners[common[columns]], (np.cumsum(common) - 1)[columns[common[columns]]]
+    order = np.argsort(columns, kind="stable")
+    owners, columns = owners[order], columns[order]
+    shared = np.zeros((len(sets), len(sets)))
+    for at in range(0, int(common.sum()), _BLOCK):
+        own = slice(*np.searchsorted(columns, [at, at + _BLOCK]))
+        held = np.zeros((len(sets), _BLOCK), np.float32)
+        held[owners[own], columns[own] - at] = 1
+        shared += held @ held.T
+    return 100 * shared >= SIMILARITY_PERCENT * (sizes[:, None] + sizes - shared)
+
+
+def _linked(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Links that join all similar rows of a region or of two blocks, fewer than it has rows."""
+    for rows, task in _whole_tasks(batches):
+        docs, sets = rows["doc"].to_numpy(), rows["shingles"].to_numpy()
+        starts = np.flatnonzero(np.diff(task, prepend=-1))
+        links = []
+        for start, end in zip(starts, [*starts[1:], len(rows)]):
+            near = _similar(list(sets[start:end]))
+            lowest, before = np.arange(end - start), None
+            while before is None or (lowest != before).any():
+                before, lowest = lowest, np.where(near, lowest, end - start).min(axis=1, initial=end - start)
+                lowest = np.minimum(before, lowest)
+            joined = np.flatnonzero(lowest != np.arange(end - start))
+            links.append(np.stack([docs[start:end][lowest[joined]], docs[start:end][joined]], axis=1))
+        yield pd.DataFrame(np.concatenate(links), columns=["a", "b"])
+
+
+def _links_between_groups(docs: DataFrame, sets: DataFrame, block: int) -> DataFrame:
+    """Links that join all similar documents of different groups that share a region."""
+    placed = docs.select("doc", "group", F.posexplode("keys").alias("tree", "key"))
+    rows = placed.select("doc", "group", "tree", F.shiftright("key", 64 - _SHARED_BITS).alias("prefix"))
+    kinds = ", ".join(f"{name} {kind}" for name, kind in rows.dtypes)
+    promising = _dealt(rows, block, docs.select("doc", "keys")).mapInPandas(_with_partner, kinds).distinct()
+    return _dealt(materialize(promising), block, sets).mapInPandas(_linked, "a bigint, b bigint").distinct()
+
+
+def near_duplicates(docs: DataFrame, region_block: int = REGION_BLOCK) -> DataFrame:
     """Group documents whose five-word shingle sets have a Jaccard similarity of at least 0.75.
 
     Needs ``doc_id`` (integer) and ``text``; other columns are ignored. Returns
@@ -246,25 +270,15 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         .groupBy("content")
         .agg(F.min("doc_id").alias("doc"), F.first("keys").alias("keys"))
     )
-    adjacent = materialize(_candidates(groups.withColumn("group", F.col("doc")), 1).where("b IS NOT NULL"))
-    # Whoever has a neighbour further on has an adjacent one too, so these are all the texts that are needed.
-    involved = adjacent.select(F.col("a").alias("doc")).distinct().union(adjacent.select("b").distinct()).distinct()
-    texts = materialize(
-        docs.select(F.col("doc_id").cast("bigint").alias("doc"), "text").join(involved, "doc").dropDuplicates(["doc"])
-    )
-    best = _promising(adjacent, groups).groupBy("b").agg(F.max_by("a", "estimate").alias("a"))
-    first = connected_components(_confirmed(best, texts))
+    adjacent = materialize(_candidates(groups))
+    # Whoever shares a region has an adjacent document there, so these are all the sets that are needed.
+    involved = adjacent.select(F.col("a").alias("doc")).union(adjacent.select("b")).distinct()
+    texts = docs.select(F.col("doc_id").cast("bigint").alias("doc"), "text").join(involved, "doc").dropDuplicates(["doc"])
+    sets = materialize(_shingle_sets(texts))
+    first = connected_components(_confirmed(_nearest(adjacent, groups), sets))
     grouped = groups.join(first.withColumnRenamed("node", "doc"), "doc", "left").join(involved, "doc", "left_semi")
-    further = materialize(_candidates(grouped.withColumn("group", F.coalesce("component", "doc")), _NEIGHBOURS))
-    # Written first, so that no task runs two Python workers at once.
-    promising = materialize(_promising(further.where("b IS NOT NULL"), groups))
-    links = materialize(first.toDF("a", "b").union(_confirmed(promising, texts)))
-    crowded = further.where("b IS NULL").select(F.col("a").alias("doc"))
-    if not crowded.isEmpty():
-        joined = connected_components(links).withColumnRenamed("node", "doc")
-        apart = crowded.join(joined, "doc", "left").select("doc", F.coalesce("component", "doc").alias("group"))
-        left_over = _sharing_rare_shingles(materialize(apart.join(texts, "doc")))
-        links = links.union(_confirmed(materialize(_promising(left_over, groups)), texts))
+    apart = materialize(grouped.select("doc", F.coalesce("component", "doc").alias("group"), "keys"))
+    links = first.toDF("a", "b").union(_links_between_groups(apart, sets, region_block))
     found = groups.select("content", "doc").join(
         connected_components(links).withColumnRenamed("node", "doc"), "doc", "left"
     )

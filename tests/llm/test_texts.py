@@ -76,9 +76,9 @@ def test_near_duplicates_against_all_pairs(spark):
     }
 
 
-def test_near_duplicates_among_documents_of_one_template(spark, monkeypatch):
-    # One place looked ahead makes a few documents as crowded as thousands are otherwise.
-    monkeypatch.setattr("fieldscope.llm.near_duplicates._NEIGHBOURS", 1)
+@pytest.mark.parametrize("block", [12, 500])
+def test_near_duplicates_among_documents_of_one_template(spark, block):
+    # Small blocks split these few documents as larger ones split thousands.
     # Any two documents are 0.70 alike by their template; each has one partner with which it is 0.77 alike.
     template, texts = [f"t{i}" for i in range(284)], []
     for pair in range(100):
@@ -86,9 +86,14 @@ def test_near_duplicates_among_documents_of_one_template(spark, monkeypatch):
         texts += [" ".join(template + shared + [f"d{pair}{side}x{i}" for i in range(44)]) for side in "ab"]
     one, other = ({tuple(t.split()[i : i + 5]) for i in range(340)} for t in texts[:2])
     assert 0.75 < len(one & other) / len(one | other) < 0.79
-    found = near_duplicates(spark.createDataFrame(list(enumerate(texts)), DOCS)).collect()
+    # A chain of ever further edited copies is one group, though its ends differ.
+    chain = [f"c{i}" for i in range(200)]
+    for step in range(40):
+        chain[5 * step : 5 * step + 5] = [f"c{step}new{i}" for i in range(5)]
+        texts.append(" ".join(chain))
+    found = near_duplicates(spark.createDataFrame(list(enumerate(texts)), DOCS), region_block=block).collect()
     assert len(found) == len(texts)
-    assert [r.doc_id for r in found if r.component_id != r.doc_id - r.doc_id % 2] == []
+    assert [r.doc_id for r in found if r.component_id != min(r.doc_id - r.doc_id % 2, 200)] == []
 
 
 def test_one_document_of_each_group_stays(spark):
