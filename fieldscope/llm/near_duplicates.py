@@ -42,7 +42,7 @@ _SHARED_BITS = 32
 _LEAST_ESTIMATE = SIMILARITY_PERCENT / 100 - 0.13
 _BLOCK = 4096
 #: Documents of a region, about, that a block holds.
-REGION_BLOCK = 500
+REGION_BLOCK = 2000
 
 
 def _multipliers() -> np.ndarray:

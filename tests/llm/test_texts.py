@@ -76,7 +76,7 @@ def test_near_duplicates_against_all_pairs(spark):
     }
 
 
-@pytest.mark.parametrize("block", [12, 500])
+@pytest.mark.parametrize("block", [12, 2000])
 def test_near_duplicates_among_documents_of_one_template(spark, block):
     # Small blocks split these few documents as larger ones split thousands.
     # Any two documents are 0.70 alike by their template; each has one partner with which it is 0.77 alike.
