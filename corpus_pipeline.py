@@ -29,8 +29,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Repeat the documents of small sources, at most four times, to even out the mixture."""
-    return mix_sources(docs, max_repeats=MAX_REPEATS).select("doc.*")
+    """Repeat the documents of small sources, at most four times, to even out the mixture.
+
+    The files hold the documents in the order of the mixture.
+    """
+    return mix_sources(docs, max_repeats=MAX_REPEATS).orderBy("position").select("doc.*")
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
