@@ -2,8 +2,8 @@
 
 The threshold is the same for all texts, so a sketch grows with its text, and
 the sketches of two texts of very unequal length still show how much of the
-shorter one is in the longer one. The sketch of joined texts is the union of
-their sketches.
+shorter one is in the longer one. Below the threshold, the hashes of several texts'
+shingles together are the union of their sketches.
 """
 
 from __future__ import annotations
@@ -51,5 +51,10 @@ def likeness(a: Column, b: Column) -> Column:
 
 
 def containment(a: Column, b: Column) -> Column:
-    """Estimated share of the first text's shingles that the second one holds; NULL when the first has none."""
-    return F.when(F.size(a) > 0, F.size(F.array_intersect(a, b)) / F.size(a))
+    """Estimated share of the first text's shingles that the second one holds.
+
+    NULL when none of the first text's hashes is below the threshold. The smallest hash, which is kept
+    at any height, doesn't count, as a longer text keeps another one.
+    """
+    own = F.filter(a, lambda h: h < F.lit(_THRESHOLD))
+    return F.when(F.size(own) > 0, F.size(F.array_intersect(own, b)) / F.size(own))

@@ -5,7 +5,8 @@ as an article number, becomes a wildcard; the others stay, which gives the host'
 templates. Branches of one parent whose labelled pages look alike are merged.
 A template is rejected when the unwanted share of its labelled pages is high, after
 smoothing by the same template on all hosts and by an even chance, so that a few
-labels alone decide nothing and a template without any is allowed.
+labels alone decide nothing. Other hosts only smooth: a template without labelled
+pages on its own host is allowed.
 """
 
 from __future__ import annotations
@@ -97,7 +98,7 @@ def _judged(pages: DataFrame) -> DataFrame:
     prior = (F.col("t_bad") + _PRIOR_PAGES * 0.5) / (F.col("t_labelled") + _PRIOR_PAGES)
     purity = (F.col("bad") + _PRIOR_PAGES * prior) / (F.col("labelled") + _PRIOR_PAGES)
     return merged.join(everywhere, "template").select(
-        "host", "template", purity.alias("unwanted_share"), (purity >= _REJECT_SHARE).alias("rejected")
+        "host", "template", purity.alias("unwanted_share"), ((F.col("labelled") > 0) & (purity >= _REJECT_SHARE)).alias("rejected")
     )
 
 

@@ -153,5 +153,12 @@ def test_sketches_estimate_overlap(spark):
     rows = [(_words(*range(8000)), _words(*range(4000))), (_words(*range(900)),) * 2, ("x", "y"), (None, " ")]
     a, b = sketch(F.col("a")), sketch(F.col("b"))
     found = spark.createDataFrame(rows, "a string, b string").select(likeness(a, b), containment(b, a)).collect()
-    assert [tuple(r) for r in found[1:]] == [(1.0, 1.0), (0.0, 0.0), (1.0, None)]
+    assert [tuple(r) for r in found[1:]] == [(1.0, 1.0), (0.0, None), (1.0, None)]
     assert found[0][0] == pytest.approx(0.5, abs=0.07) and found[0][1] > 0.99
+
+
+def test_short_passages_are_contained_in_their_text(spark):
+    words = [f"w{i}" for i in range(1400)]
+    rows = [(" ".join(words[i : i + 7]), " ".join(words)) for i in range(0, 1400, 7)] + [("a b c d e f g h " * 9, " ".join(words))]
+    found = [r[0] for r in spark.createDataFrame(rows, "a string, b string").select(containment(sketch(F.col("a")), sketch(F.col("b")))).collect()]
+    assert set(found[:-1]) == {None, 1.0} and found[-1] in (None, 0.0)

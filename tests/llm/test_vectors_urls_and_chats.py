@@ -36,11 +36,14 @@ def test_vector_links_against_all_pairs(spark):
 def test_url_verdicts(spark):
     urls = [f"https://a.bad.net/ads/{i}" for i in range(60)] + [f"http://b.org/ads/{i}?x" for i in range(30)]
     urls += [f"https://c.org/news/{i}#t" for i in range(30)] + ["HTTP://A.B.net?q=/x", "no scheme", None, "x://Good.NET/ok/1"]
-    rules = {"net/": "block", "good.net/ok/": "allow"}
+    urls += [f"http://d.org/ads/{i}" for i in range(60)]
+    rules = {"net/": "block", "good.net/ok/": "allow", "d.org/ads/1": "block"}
     found = judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id bigint, url string"), rules).collect()
     rows = {r.page_id: (r.host, r.path, r.rule, r.verdict) for r in found}
     assert rows[0] == ("a.bad.net", "/ads/0", "net/", "block")
-    assert rows[60] == ("b.org", "/ads/0", None, "block")
+    # The same template is unwanted elsewhere, but this host has no labelled page.
+    assert rows[60] == ("b.org", "/ads/0", None, "allow")
+    assert rows[124 + 2] == ("d.org", "/ads/2", None, "block")
     assert rows[90] == ("c.org", "/news/0", None, "allow")
     assert rows[120][:3] == ("a.b.net", "", None)
     assert rows[121] == rows[122] == ("", "", None, "allow")
