@@ -273,7 +273,9 @@ def near_duplicates(docs: DataFrame, region_block: int = REGION_BLOCK) -> DataFr
     adjacent = materialize(_candidates(groups))
     # Whoever shares a region has an adjacent document there, so these are all the sets that are needed.
     involved = adjacent.select(F.col("a").alias("doc")).union(adjacent.select("b")).distinct()
-    texts = docs.select(F.col("doc_id").cast("bigint").alias("doc"), "text").join(involved, "doc").dropDuplicates(["doc"])
+    texts = join_usually_small(docs.select(F.col("doc_id").cast("bigint").alias("doc"), "text"), involved, ["doc"], "left_semi")
+    if not signed.where("content IS NOT NULL").groupBy("doc_id").count().where("doc_id IS NOT NULL AND count > 1").isEmpty():
+        texts = texts.dropDuplicates(["doc"])
     sets = materialize(_shingle_sets(texts))
     first = connected_components(_confirmed(_nearest(adjacent, groups), sets))
     grouped = groups.join(first.withColumnRenamed("node", "doc"), "doc", "left").join(involved, "doc", "left_semi")
