@@ -37,6 +37,7 @@ from fieldscope.plans.job import (
 from fieldscope.plans.profile import profile, profile_categorical, profile_deduplicated, profile_tables
 from fieldscope.plans.report import FREQUENCY, PERCENTAGE
 from fieldscope.plans.requests import request_column_lists, run_request_queue, validate_profile_requests
+from fieldscope.plans.stored_quantiles import store_days, stored_quartiles
 from fieldscope.sources.delimited import lines_from_table, split_lines
 from fieldscope.sources.feed_checks import (
     feed_file_checks,
@@ -220,6 +221,13 @@ def feed_value_patterns(spark: SparkSession, folder: str) -> DataFrame:
     return feeds.field_patterns(feed_lines(spark, folder))
 
 
+def activity_stored_quartiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Quartiles of every numeric activity column per month and of all time, from one stored sketch per ingest day."""
+    activity, state = table(spark, folder, ACTIVITY), scratch_path(spark, "quantiles")
+    store_days(activity, "received_at", split_roles(activity)[0], state)
+    return stored_quartiles(spark, state)
+
+
 # -- estimates ------------------------------------------------------------------------------
 
 
