@@ -17,6 +17,7 @@ from fieldscope.functions.numbers import parse_number_text
 from fieldscope.operators.correlation import correlations
 from fieldscope.operators.crosstabs import associations, cross_frequencies
 from fieldscope.operators.frequency import frequencies, value_counts, value_percentages
+from fieldscope.operators.keys import keys_of_tables
 from fieldscope.operators.overlaps import column_overlaps
 from fieldscope.operators.overview import column_overview, top_values
 from fieldscope.operators.roles import column_roles, split_roles
@@ -207,6 +208,11 @@ def domain_column_overlaps(spark: SparkSession, folder: str) -> DataFrame:
     return column_overlaps(spark, {t: table(spark, folder, t) for t in DOMAIN_TABLES})
 
 
+def domain_table_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Which columns identify a row of each dealer table, before joining or merging on them."""
+    return keys_of_tables(spark, {t: table(spark, folder, t) for t in DOMAIN_TABLES})
+
+
 def activity_summaries_by_level(spark: SparkSession, folder: str) -> DataFrame:
     """Summaries per dealer, per channel, per dealer and channel, and of all activity."""
     return summaries_by_level(
