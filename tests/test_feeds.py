@@ -1,6 +1,8 @@
 """Feed parsing, checks, inference and per-file profiles against a Python model."""
 
 import re
+import statistics
+from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
@@ -166,3 +168,42 @@ def test_convert_feeds_round_trip(spark, raw_rows):
         width, rows = M.kept(lines)
         kinds = [M.infer([r[2][p] for r in rows])[0] for p in range(width)]
         assert got[name] == (",".join(kinds), len(rows))
+
+
+def plain_summary(name, values):
+    """The five summary rows of a column of numbers."""
+    found = {"count": float(len(values)), "mean": statistics.fmean(values), "stddev": statistics.stdev(values), "min": min(values), "max": max(values)}
+    return [(name, "Number", stat, value) for stat, value in found.items()]
+
+
+def test_number_summaries_match_model(spark, raw_rows):
+    number = re.compile(r" *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *")
+    expected = []
+    for at in (2, 3):
+        texts = [f[at] for lines in M.files(raw_rows).values() for _, _, f in lines if len(f) > at and f[at] is not None]
+        expected += plain_summary(f"_{at + 1}", [float(t) for t in texts if number.fullmatch(t)])
+    assert_same_rows([tuple(r) for r in wh.feed_number_summaries(spark, data_dir("sf0.01")).collect()], expected, 1e-9)
+
+
+def test_declared_profile_matches_model(spark, raw_rows):
+    legacy = [M.legacy_row(f) for lines in M.files(raw_rows).values() if M.kept(lines)[0] == 4 for _, _, f in lines]
+    rows = [r for r in legacy if r is not None]
+    expected = []
+    for at, name in enumerate(("state", "dealer_code")):
+        for value, n in Counter(r[at] for r in rows).items():
+            expected += [(name, value, "Frequency", float(n)), (name, value, "Percentage", (20000 * n + len(rows)) // (2 * len(rows)) / 100)]
+    for at, name in ((2, "deals"), (3, "revenue")):
+        expected += plain_summary(name, [float(r[at]) for r in rows if r[at] is not None])
+    assert_same_rows([tuple(r) for r in wh.legacy_declared_profile(spark, data_dir("sf0.01")).collect()], expected, 1e-9)
+
+
+def test_roles_of_all_columns(spark):
+    found = {(r[0], r[1]): tuple(r)[2:] for r in wh.domain_column_roles(spark, data_dir("sf0.01")).collect()}
+    numeric = {"int8", "int16", "int32", "int64", "float", "double"}
+    columns = 0
+    for table in wh.DOMAIN_TABLES:
+        for position, field in enumerate(pq.read_schema(f"{data_dir('sf0.01')}/{table}.parquet"), start=1):
+            role = "numeric" if str(field.type) in numeric or str(field.type).startswith("decimal") else "categorical"
+            assert (found[table, field.name][0], found[table, field.name][2]) == (position, role)
+            columns += 1
+    assert len(found) == columns and found["dealer_activity", "revenue"][1] == "decimal(12,2)"
