@@ -1,10 +1,11 @@
-"""Interpolated modified Kneser-Ney model of characters, counted and smoothed in Spark.
+"""Interpolated modified Kneser-Ney model of characters, counted, smoothed and applied in Spark.
 
 The tables of counts are spread over the cluster by their n-grams. Each order's
-probabilities come from a join with those of the next lower order. The finished
-model holds at most ``MODEL_GRAMS`` of the longest n-grams, the most frequent ones;
-rarer ones are left to the lower orders. That bounds what every task holds to score
-texts, whatever the size of the corpus.
+probabilities come from a join with those of the next lower order. To score texts,
+their n-grams are joined with these tables, so nothing is left out however large the
+corpus. Most characters of a text belong to a few frequent n-grams. Their
+probabilities are at hand in every task, which keeps them out of the joins and
+changes no result.
 """
 
 from __future__ import annotations
@@ -13,14 +14,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldscope.sources.sinks import materialize
 
 ORDER = 5
-MODEL_GRAMS = 1_000_000
+#: Most n-grams, the most frequent ones, that every task holds; all others are joined.
+COMMON_GRAMS = 1_000_000
 #: Begins every text, so that its first characters have a context.
 _BEGIN = "\x02"
 #: Stand for a word that repeats the word before it, one character for each place in a run of repeats.
@@ -111,84 +112,87 @@ def _smooth(grams: DataFrame, lower: DataFrame | None, length: int) -> DataFrame
     return weighed.join(below, "ending").select("gram", "n", "context", "rest", (F.col("own") + F.col("rest") * F.col("below")).alias("p"))
 
 
-#: Sorted hashes with a value for each.
-Table = tuple[np.ndarray, np.ndarray]
-#: For each length from 1: log probabilities by n-gram, and log back-off weights by context.
-Model = tuple[list[Table], list[Table]]
+def train(texts: DataFrame) -> list[DataFrame]:
+    """Fit the model to the column ``text``.
 
-
-def _table(frame: pd.DataFrame, text: str, value: str, length: int) -> Table:
-    codes = np.frombuffer("".join(frame[text]).encode("utf-32-le"), "<u4")
-    hashes = _gram_hashes(codes, length)[::length] if length else np.zeros(len(frame), np.uint64)
-    order = np.argsort(hashes)
-    return hashes[order], np.log(frame[value].to_numpy(np.float64))[order].astype(np.float32)
-
-
-def _find(table: Table, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Which hashes the table has, and their values."""
-    keys, values = table
-    if not len(keys):
-        return np.zeros(len(hashes), bool), np.zeros(len(hashes), np.float32)
-    at = np.minimum(np.searchsorted(keys, hashes), len(keys) - 1)
-    return keys[at] == hashes, values[at]
-
-
-def text_log_loss(model: Model, text: str | None) -> tuple[float, int]:
-    """Negative log probability of a text and its number of characters."""
-    grams, contexts = model
-    total, size = 0.0, 0
-    for codes in _blocks(text):
-        left = np.arange(len(codes) - ORDER + 1)
-        size += len(left)
-        for length in range(ORDER, 0, -1):
-            own = codes[ORDER - length :]
-            found, values = _find(grams[length - 1], _gram_hashes(own, length)[left])
-            total -= float(values[found].sum(dtype=np.float64))
-            left = left[~found]
-            if not len(left):
-                break
-            context = _gram_hashes(own[:-1], length - 1)[left] if length > 1 else np.zeros(len(left), np.uint64)
-            seen, weights = _find(contexts[length - 1], context)
-            total -= float(weights[seen].sum(dtype=np.float64))
-        total += len(left) * float(np.log(_UNSEEN_CHARACTERS))
-    return total, size
-
-
-def train(texts: DataFrame) -> Model:
-    """Fit the model to the column ``text``. No texts give a model in which all characters are equally likely."""
+    Returns a table for each length of n-gram, from 1: ``gram``, ``n``, ``context``
+    (all but its last character), ``rest`` (the context's weight for lower orders)
+    and ``p``. Without texts they are empty, and all characters are equally likely.
+    """
     counts = materialize(texts.select("text").mapInPandas(_count, "gram string, n bigint").groupBy("gram").agg(F.sum("n").alias("n")))
     by_length = [counts]
     for length in range(ORDER - 1, 0, -1):
         by_length.insert(0, materialize(by_length[0].groupBy(F.substring("gram", 2, length).alias("gram")).agg(F.count(F.lit(1)).alias("n"))))
-    grams, contexts, lower = [], [], None
+    model, lower = [], None
     for length, table in enumerate(by_length, start=1):
         lower = materialize(_smooth(table, lower, length))
-        frequent = lower.where(F.col("n") >= _lowest_count(lower))
-        grams.append(frequent.select("gram", "p").toArrow().to_pandas())
-        contexts.append(frequent.select("context", "rest").distinct().toArrow().to_pandas())
-    return (
-        [_table(frame, "gram", "p", length) for length, frame in enumerate(grams, start=1)],
-        [_table(frame, "context", "rest", length) for length, frame in enumerate(contexts)],
-    )
+        model.append(lower)
+    return model
 
 
-def _lowest_count(grams: DataFrame) -> int:
-    """The lowest count to keep for the model to stay within its bound."""
+def _common(grams: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted hashes of the most frequent n-grams, at most ``most``, and their log probabilities."""
     tally = grams.groupBy(F.least("n", F.lit(10_000)).alias("n")).count().orderBy(F.desc("n")).collect()
     kept, lowest = 0, 10_001
     for row in tally:
         kept += row["count"]
-        if kept > MODEL_GRAMS:
+        if kept > most:
             break
         lowest = row["n"]
-    return lowest
-
-
-def log_loss(model: Broadcast, text: Column) -> Column:
-    """``loss`` (negative log probability) and ``size`` (characters) of each text, by a broadcast model."""
+    frame = grams.where(F.col("n") >= lowest).select("gram", F.log("p").alias("value")).toArrow().to_pandas()
+    hashes = _gram_hashes(np.frombuffer("".join(frame["gram"]).encode("utf-32-le"), "<u4"), ORDER)[::ORDER]
+    order = np.argsort(hashes)
+    return hashes[order], frame["value"].to_numpy(np.float64)[order]
 
-    def score(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([text_log_loss(model.value, x) for x in texts], columns=["loss", "size"])
 
-    score.__annotations__ = {"texts": pd.Series, "return": pd.DataFrame}
-    return F.pandas_udf(score, "loss double, size bigint")(text)
+def _look_up(text: str | None, keys: np.ndarray, values: np.ndarray) -> tuple[float, int, list[str], list[int]]:
+    """Loss over the common n-grams of a text, its number of characters, and the other n-grams with their counts."""
+    loss, size, others, times = 0.0, 0, [], []
+    for codes in _blocks(text):
+        hashes = _gram_hashes(codes, ORDER)
+        size += len(hashes)
+        at = np.minimum(np.searchsorted(keys, hashes), len(keys) - 1)
+        common = keys[at] == hashes if len(keys) else np.zeros(len(hashes), bool)
+        if len(keys):
+            loss -= float(values[at[common]].sum())
+        other = np.flatnonzero(~common)
+        _, first, counts = np.unique(hashes[other], return_index=True, return_counts=True)
+        joined = codes[other[first][:, None] + np.arange(ORDER)].astype("<u4").tobytes().decode("utf-32-le")
+        others += [joined[i : i + ORDER] for i in range(0, len(joined), ORDER)]
+        times += counts.tolist()
+    return loss, size, others, times
+
+
+def _probabilities(grams: DataFrame, model: list[DataFrame]) -> DataFrame:
+    """``gram`` and ``p`` for distinct n-grams of the highest order, seen by the model or not."""
+    levels = []
+    for length in range(ORDER, 0, -1):
+        table = model[length - 1]
+        parts = grams.select("gram", F.substring("gram", 1, length - 1).alias("context"), F.substring("gram", 2, length).alias("ending"))
+        contexts = table.groupBy("context").agg(F.first("rest").alias("rest"))
+        levels.append(materialize(parts.join(table.select("gram", "p"), "gram", "left").join(contexts, "context", "left")))
+        grams = levels[-1].where("p IS NULL").select(F.col("ending").alias("gram")).distinct()
+    known = grams.select("gram", F.lit(1 / _UNSEEN_CHARACTERS).alias("p"))
+    for level in reversed(levels):
+        backed_off = F.coalesce("rest", F.lit(1.0)) * F.col("below")
+        known = level.join(known.toDF("ending", "below"), "ending", "left").select("gram", F.coalesce("p", backed_off).alias("p"))
+    return known
+
+
+def log_loss(docs: DataFrame, model: list[DataFrame], most_common: int = COMMON_GRAMS) -> DataFrame:
+    """Replace ``text`` by its ``loss`` (negative log probability) and ``size`` (characters), one row per input row."""
+    kept = [c for c in docs.columns if c != "text"]
+    shared = docs.sparkSession.sparkContext.broadcast(_common(model[-1], most_common))
+
+    def look_up(texts: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([_look_up(x, *shared.value) for x in texts], columns=["loss", "size", "grams", "times"])
+
+    look_up.__annotations__ = {"texts": pd.Series, "return": pd.DataFrame}
+    found = F.pandas_udf(look_up, "loss double, size bigint, grams array<string>, times array<int>")
+    scored = materialize(docs.select(F.struct(*kept).alias("doc"), F.monotonically_increasing_id().alias("row"), found("text").alias("found")))
+    # The results are stored, so executors need not keep the table for the rest of the session.
+    shared.destroy()
+    others = scored.select("row", F.inline(F.arrays_zip("found.grams", "found.times")).alias("gram", "times"))
+    known = _probabilities(others.select("gram").distinct(), model)
+    rest = others.join(known, "gram").groupBy("row").agg(F.sum(-F.col("times") * F.log("p")).alias("more"))
+    return scored.join(rest, "row", "left").select("doc.*", (F.col("found.loss") + F.coalesce("more", F.lit(0.0))).alias("loss"), "found.size")

@@ -38,12 +38,7 @@ def judge_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     good = labels.where("quality = 1 AND coalesce(toxic, 0) = 0 AND doc_id IS NOT NULL").select("doc_id").distinct()
     taught = F.pmod(F.xxhash64("doc_id"), F.lit(2)) == 0
     model = kneser_ney.train(join_usually_small(docs.select("doc_id", "text"), good.where(taught), ["doc_id"], "left_semi"))
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-    scored = materialize(
-        docs.select("doc_id", "lang", kneser_ney.log_loss(shared, F.col("text")).alias("score")).select("doc_id", "lang", "score.*")
-    )
-    # The scores are stored, so executors need not keep the model for the rest of the session.
-    shared.destroy()
+    scored = materialize(kneser_ney.log_loss(docs.select("doc_id", "lang", "text"), model))
     trusted = scored.join(good.where(~taught), "doc_id", "left_semi")
     average = F.coalesce(trusted.agg(F.try_divide(F.sum("loss"), F.sum("size"))).scalar(), F.lit(0.0))
     rate = (F.col("loss") + _PRIOR_CHARACTERS * F.col("average")) / (F.col("size") + _PRIOR_CHARACTERS)
