@@ -14,7 +14,7 @@ own, which returns one count for each vector, never the pairs.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -36,11 +36,20 @@ _WINDOW = 256
 _COMPARED_AT_ONCE = 500
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, however often and however deep it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
 def _unit(vector: str) -> Column:
     """A vector of length one; dividing by the largest number first keeps squares finite."""
+
+    def shorten(scaled: Column) -> Column:
+        length = F.sqrt(F.aggregate(scaled, F.lit(0.0), lambda total, y: total + y * y))
+        return _once(length, lambda n: F.transform(scaled, lambda x: x / n))
+
     largest = F.array_max(F.transform(vector, F.abs))
-    scaled = F.transform(vector, lambda x: x / largest)
-    return F.transform(scaled, lambda x: x / F.sqrt(F.aggregate(scaled, F.lit(0.0), lambda total, y: total + y * y)))
+    return _once(_once(largest, lambda n: F.transform(vector, lambda x: x / n)), shorten)
 
 
 def _place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -141,9 +150,9 @@ def near_duplicate_vectors(vectors: DataFrame, block: int = BLOCK) -> DataFrame:
         checked.where("usable")
         .groupBy("label", "vector")
         .agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("copies"))
-        .withColumn("part", F.xxhash64("label", F.size("vector")))
+        .select("*", F.xxhash64("label", F.size("vector")).alias("part"), _unit("vector").alias("unit"))
     )
-    units = equal.select("id", "part", "copies", _unit("vector").alias("unit"))
+    units = equal.select("id", "part", "copies", "unit")
     centres = units.groupBy("part").agg(vector_to_array(Summarizer.mean(array_to_vector("unit"))).alias("centre"))
     placed = join_usually_small(units.drop("copies"), centres, ["part"]).mapInPandas(
         _place, "id bigint, part bigint, unit array<double>, turn int, key bigint"
