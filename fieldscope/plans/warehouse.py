@@ -14,14 +14,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldscope.functions.numbers import parse_number_text
+from fieldscope.operators.changes import changed_values
 from fieldscope.operators.correlation import correlations
 from fieldscope.operators.crosstabs import associations, cross_frequencies
 from fieldscope.operators.frequency import frequencies, value_counts, value_percentages
 from fieldscope.operators.keys import keys_of_tables
+from fieldscope.operators.outliers import group_outliers
 from fieldscope.operators.overlaps import column_overlaps
 from fieldscope.operators.overview import column_overview, top_values
 from fieldscope.operators.roles import column_roles, split_roles
 from fieldscope.operators.sketches import approx_distinct, approx_quantiles, approx_top_values, sampled_profile
+from fieldscope.operators.spellings import spelling_variants
 from fieldscope.operators.summary import column_summary, summaries, summaries_by_level
 from fieldscope.plans import feeds
 from fieldscope.plans.incremental import incremental_daily_profile, profile_drift, upsert_daily_profiles
@@ -38,6 +41,7 @@ from fieldscope.plans.job import (
 from fieldscope.plans.profile import profile, profile_categorical, profile_deduplicated, profile_tables
 from fieldscope.plans.report import FREQUENCY, PERCENTAGE
 from fieldscope.plans.requests import request_column_lists, run_request_queue, validate_profile_requests
+from fieldscope.plans.screening import screen_into
 from fieldscope.plans.stored_quantiles import store_days, stored_quartiles
 from fieldscope.sources.delimited import lines_from_table, split_lines
 from fieldscope.sources.feed_checks import (
@@ -55,6 +59,7 @@ DEALERS = "dealers"
 REQUESTS = "profile_requests"
 DOMAIN_TABLES = (ACTIVITY, LINES, SCORECARDS, DEALERS, REQUESTS)
 SHARED_TABLES = ("region", "nation", "customer", "supplier", "part", "orders")
+ACTIVITY_NUMBERS = ("deals", "revenue", "unit_price", "discount_rate", "rating", "trade_ins")
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -217,11 +222,47 @@ def activity_summaries_by_level(spark: SparkSession, folder: str) -> DataFrame:
     """Summaries per dealer, per channel, per dealer and channel, and of all activity."""
     return summaries_by_level(
         table(spark, folder, ACTIVITY),
-        ["deals", "revenue", "unit_price", "discount_rate", "rating", "trade_ins"],
+        ACTIVITY_NUMBERS,
         [[], ["dealer_code"], ["channel"], ["dealer_code", "channel"]],
     )
 
 
+def domain_spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Text values of the dealer tables that differ only in case, white space or Unicode form."""
+    return spelling_variants(spark, {t: table(spark, folder, t) for t in DOMAIN_TABLES})
+
+
+# -- rows that need a look ---------------------------------------------------------------------
+
+
+def dealer_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    """Activities whose numbers stand out from the same dealer's others, as they distort means and maxima."""
+    return group_outliers(table(spark, folder, ACTIVITY), "activity_id", "dealer_code", ACTIVITY_NUMBERS)
+
+
+def scorecard_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every score or count that a resubmitted scorecard changed; a period is written with ``-`` or ``/``."""
+    scorecards = table(spark, folder, SCORECARDS)
+    numbers = split_roles(scorecards.drop("scorecard_id"))[0]
+    record = [F.col("dealer_code"), F.replace(F.col("period"), F.lit("/"), F.lit("-"))]
+    return changed_values(scorecards, record, "submitted_at", "scorecard_id", numbers)
+
+
+def screened_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """Unknown codes and out-of-range numbers of each month; their activities go to a quarantine table."""
+    return screen_into(
+        table(spark, folder, ACTIVITY),
+        "activity_id",
+        "received_at",
+        ["dealer_code", "state", "channel"],
+        ACTIVITY_NUMBERS,
+        scratch_path(spark, "screened-activity"),
+    )
+
+
+# -- shapes and quartiles ----------------------------------------------------------------------
+
+
 def feed_value_patterns(spark: SparkSession, folder: str) -> DataFrame:
     """Shapes of the values of every feed field, to see which ones keep it from being numeric."""
     return feeds.field_patterns(feed_lines(spark, folder))
@@ -362,6 +403,12 @@ def allstats_activity_job(spark: SparkSession, folder: str) -> DataFrame:
     return _parquet_job(spark, folder, ACTIVITY, ALLSTATS)
 
 
+def allstats_activity_text_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The combined activity profile saved as delimited text by all tasks in parallel."""
+    dataset = Dataset(table(spark, folder, ACTIVITY), text=False)
+    return run_profile(spark, ALLSTATS, dataset, scratch_path(spark, "activity-text"), CSV, "|", single_file=False)
+
+
 def freq_all_activity_job(spark: SparkSession, folder: str) -> DataFrame:
     return _parquet_job(spark, folder, ACTIVITY, FREQ_ALL)
 
