@@ -16,6 +16,10 @@ from pyspark.sql import functions as F
 from fieldscope.functions.labels import value_label
 from fieldscope.functions.numbers import percent_double
 from fieldscope.operators.roles import field_types, resolve_columns
+from fieldscope.sources.sinks import materialize
+
+#: Share of rows whose value occurs once, above which these values are counted together.
+_MANY_SINGLE = 0.1
 
 
 def cross_frequencies(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
@@ -74,6 +78,15 @@ def cross_frequencies(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFr
     )
 
 
+def _singles_together(hashes: DataFrame, repeated: DataFrame, columns: Sequence[int]) -> DataFrame:
+    """The hashes with NULL for every value of these columns (``c0``, ``c1``, ...) that is not among the repeated ones."""
+    for j in columns:
+        known = repeated.where(F.col("j") == j).select(F.col("b").alias(f"c{j}"), F.lit(True).alias("_repeated"))
+        joined = hashes.join(known, f"c{j}", "left")
+        hashes = joined.withColumn(f"c{j}", F.when(F.col("_repeated"), F.col(f"c{j}"))).drop("_repeated")
+    return hashes
+
+
 def associations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Chi-square and Cramér's V of every unordered pair of the listed columns.
 
@@ -85,49 +98,52 @@ def associations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     An empty cell adds its expected count to the statistic and those of all cells add up
     to the number of rows, so chi-square is ``n * (sum of n_cell² / (n_row * n_column) - 1)``
     over the cells that occur. Values are told apart by 64-bit hashes of their labels.
+
+    A value that occurs once has a single cell of one row in every pair. In columns with many such values,
+    as times or identifiers, they are counted together, so that these columns do not make a cell of every row.
     """
     columns = resolve_columns(df, columns)
     if not columns:
         raise ValueError("no columns to compare")
-    types = field_types(df)
-    pairs = list(combinations(range(len(columns)), 2))
-    listed = df.sparkSession.createDataFrame(
-        [(i, j, columns[i], columns[j]) for i, j in pairs], "i int, j int, column_1 string, column_2 string"
+    spark, types = df.sparkSession, field_types(df)
+    places = range(len(columns))
+    hashes = df.select(*[F.xxhash64(value_label(F.col(f"`{c}`"), types[c])).alias(f"c{i}") for i, c in enumerate(columns)])
+    own = F.array(*[F.struct(F.lit(j).alias("j"), F.col(f"c{j}").alias("b")) for j in places])
+    own = hashes.select(F.inline(own)).groupBy("j", "b").agg(F.count(F.lit(1)).alias("n_b"))
+    repeated = materialize(own.where("n_b > 1"))
+    rows = df.count()
+    # One row per column.
+    sizes = {r["j"]: r for r in repeated.groupBy("j").agg(F.count(F.lit(1)).alias("values"), F.sum("n_b").alias("rows")).collect()}
+    single = [rows - sizes[j]["rows"] if j in sizes else rows for j in places]
+    values = [single[j] + (sizes[j]["values"] if j in sizes else 0) for j in places]
+    hashes = _singles_together(hashes, repeated, [j for j in places if single[j] > _MANY_SINGLE * rows])
+    pairs = list(combinations(places, 2))
+    listed = spark.createDataFrame(
+        [(i, j, columns[i], columns[j], values[i], values[j]) for i, j in pairs],
+        "i int, j int, column_1 string, column_2 string, r bigint, c bigint",
     )
-
-    def hashed(name: str) -> Column:
-        return F.xxhash64(value_label(F.col(f"`{name}`"), types[name]))
-
-    hashes = df.select(*[hashed(c).alias(f"c{i}") for i, c in enumerate(columns)])
-    # A column with itself gives the counts of its own values.
+    if not pairs:
+        return listed.selectExpr("column_1", "column_2", "0L AS degrees", "0D AS chi_square", "0D AS cramers_v")
     cells = F.array(
-        *[
-            F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"), F.col(f"c{i}").alias("a"), F.col(f"c{j}").alias("b"))
-            for i, j in [*pairs, *((i, i) for i in range(len(columns)))]
-        ]
+        *[F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"), F.col(f"c{i}").alias("a"), F.col(f"c{j}").alias("b")) for i, j in pairs]
     )
     counts = hashes.select(F.inline(cells)).groupBy("i", "j", "a", "b").agg(F.count(F.lit(1)).alias("n"))
-    own = counts.where("i = j").select(F.col("j"), "b", F.col("n").alias("n_b"))
-    sizes = own.groupBy("j").agg(F.count(F.lit(1)).alias("values"), F.sum("n_b").alias("rows"))
+    # NULL stands for all values that occur once: n cells of one row each.
+    n, alone = F.col("n"), F.col("a").isNull() | F.col("b").isNull()
     by_row = (
-        counts.where("i <> j")
-        .join(own, ["j", "b"])
+        counts.join(repeated, ["j", "b"], "left")
         .groupBy("i", "j", "a")
-        .agg(F.sum("n").alias("n_a"), F.sum(F.col("n") * (F.col("n") / F.col("n_b"))).alias("part"))
+        .agg(F.sum("n").alias("n_a"), F.sum(F.when(alone, n).otherwise(n * n) / F.coalesce("n_b", F.lit(1))).alias("part"))
     )
-    shares = by_row.groupBy("i", "j").agg(F.sum(F.col("part") / F.col("n_a")).alias("share"))
+    shares = by_row.groupBy("i", "j").agg(F.sum(F.col("part") / F.when(F.col("a").isNull(), 1).otherwise(F.col("n_a"))).alias("share"))
     # From here on there is one row per pair of columns.
-    joined = (
-        listed.join(shares, ["i", "j"], "left")
-        .join(sizes.select(F.col("j").alias("i"), F.col("values").alias("r"), "rows"), "i", "left")
-        .join(sizes.select("j", F.col("values").alias("c")), "j", "left")
-    )
+    joined = listed.join(shares, ["i", "j"], "left")
     varied = (F.col("r") > 1) & (F.col("c") > 1)
-    chi_square = F.greatest(F.col("rows") * (F.col("share") - 1), F.lit(0.0))
+    chi_square = F.greatest(rows * (F.col("share") - 1), F.lit(0.0))
     return joined.select(
         "column_1",
         "column_2",
         F.when(varied, (F.col("r") - 1) * (F.col("c") - 1)).otherwise(F.lit(0)).cast("bigint").alias("degrees"),
         F.when(varied, chi_square).alias("chi_square"),
-        F.when(varied, F.sqrt(chi_square / (F.col("rows") * (F.least("r", "c") - 1)))).alias("cramers_v"),
+        F.when(varied, F.sqrt(chi_square / (rows * (F.least("r", "c") - 1)))).alias("cramers_v"),
     )

@@ -11,7 +11,7 @@ import pytest
 
 from compare import assert_same_rows, data_dir
 from fieldscope.operators.correlation import correlations
-from fieldscope.operators.crosstabs import associations, cross_frequencies
+from fieldscope.operators.crosstabs import _singles_together, associations, cross_frequencies
 from fieldscope.operators.overlaps import column_overlaps
 from fieldscope.operators.summary import summaries, summaries_by_level
 from fieldscope.plans import warehouse as wh
@@ -121,6 +121,13 @@ def test_associations_equal_full_tables(spark):
     assert [tuple(r) for r in associations(df.limit(0), ["a", "b"]).collect()] == [("a", "b", 0, None, None)]
 
 
+def test_values_that_occur_once_make_no_cell_each(spark):
+    hashes = spark.range(1000).selectExpr("CASE WHEN id < 4 THEN 7 ELSE id + 9 END AS c0", "id % 5 AS c1")
+    repeated = spark.createDataFrame([(0, 7, 4), *((1, i, 200) for i in range(5))], "j int, b bigint, n_b bigint")
+    cells = Counter(tuple(r) for r in _singles_together(hashes, repeated, [0]).collect())
+    assert cells == {**{(7, i): 1 for i in range(4)}, **{(None, i): 199 for i in range(4)}, (None, 4): 200}
+
+
 def test_overlaps(spark):
     values = {
         ("one", "k"): ["a", "a", "b", None, ""],
