@@ -249,13 +249,21 @@ def report_from_state(
     """
     complete = _read_state(spark, state_root, ROWS)
     if largest:
-        complete = complete.orderBy(F.desc("rows")).limit(1).select(BATCH, WRITTEN)
+        # A stored state has one row per value already.
+        last = complete.orderBy(F.desc("rows")).first()
+        one = (F.col(BATCH) == last[BATCH]) & (F.col(WRITTEN) == last[WRITTEN]) if last else F.lit(False)
     else:
         complete = complete.groupBy(BATCH).agg(F.max(WRITTEN).alias(WRITTEN))
+
+    def stored(kind: str) -> DataFrame:
+        states = _read_state(spark, state_root, kind)
+        return states.where(one) if largest else states.join(complete, [BATCH, WRITTEN], "left_semi")
+
     parts = []
     if categorical:
-        values = _read_state(spark, state_root, VALUES)
-        counts = values.join(complete, [BATCH, WRITTEN], "left_semi").groupBy("_pos", "_value").agg(F.sum("n").alias("_n"))
+        counts = stored(VALUES).withColumnRenamed("n", "_n")
+        if not largest:
+            counts = counts.groupBy("_pos", "_value").agg(F.sum("_n").alias("_n"))
         totals = counts.groupBy("_pos").agg(F.sum("_n").alias("_total"))
         names = F.element_at(F.array(*[F.lit(c) for c in categorical]), F.col("_pos") + 1)
         value_of = {FREQUENCY: F.col("_n").cast("double"), PERCENTAGE: percent_double(F.col("_n"), F.col("_total"))}
@@ -267,10 +275,9 @@ def report_from_state(
             )
         )
     if numeric:
-        moments = _read_state(spark, state_root, MOMENTS).join(complete, [BATCH, WRITTEN], "left_semi")
         # Every column has its rows, also before the first value.
         listed = spark.createDataFrame(list(enumerate(numeric)), "_pos int, _name string")
-        merged = listed.join(_merged_moments(moments), "_pos", "left")
+        merged = listed.join(_merged_moments(stored(MOMENTS)), "_pos", "left")
         names = F.col("_name")
         value_of = {
             "count": F.coalesce(F.col("cnt"), F.lit(0)).cast("double"),
