@@ -2,7 +2,8 @@
 
 Sets of one, two and three columns are tried in turn, without those that hold a key already.
 Two rows that agree in a set refute it, so a bounded sample of rows refutes nearly
-all sets at once. Those it doesn't are tested on all rows.
+all sets at once. Those it doesn't are tested on all rows. Rows that agree in a set also
+agree in each of its columns, so a set with a column that seldom repeats a value is tested on the rows that do.
 """
 
 from __future__ import annotations
@@ -63,6 +64,19 @@ def _unique(rows: DataFrame, sets: Sequence[tuple[int, ...]]) -> list[tuple[int,
     return found
 
 
+def _agreeing(rows: DataFrame, column: int) -> DataFrame:
+    """The codes of the rows that agree with another one in a column."""
+    coded = rows.select("codes", F.get("codes", F.lit(column)).alias("value"))
+    repeated = coded.groupBy("value").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    return materialize(coded.join(repeated, "value", "left_semi").select("codes"))
+
+
+def _first(rows: DataFrame, n: int, columns: int) -> np.ndarray:
+    """The codes of up to ``n`` rows."""
+    codes = rows.select("codes").limit(n).toPandas()["codes"]
+    return np.stack(codes.to_numpy()) if len(codes) else np.zeros((0, columns), np.int64)
+
+
 def _null_rows(rows: DataFrame, keys: Sequence[tuple[int, ...]]) -> DataFrame:
     """``key`` (its place in the list) and the number of rows with a NULL in one of its columns."""
 
@@ -87,9 +101,29 @@ def minimal_keys(df: DataFrame, largest: int = 3, sample_rows: int = SAMPLE_ROWS
     codes = F.array(*[F.xxhash64(distinct_key(F.col(f"`{f.name}`"), f.dataType)) for f in fields])
     missing = F.array(*[F.col(f"`{f.name}`").isNull() for f in fields])
     rows = materialize(df.select(codes.alias("codes"), missing.alias("missing")).distinct())
-    sample = rows.select("codes").limit(sample_rows).toPandas()["codes"]
-    sample = np.stack(sample.to_numpy()) if len(sample) else np.zeros((0, len(fields)), np.int64)
-    whole = len(sample) < sample_rows
+    sample = _first(rows, sample_rows, len(fields))
+    distinct = [len(np.unique(sample[:, c])) for c in range(len(fields))]
+    agreeing: dict[int, tuple[DataFrame, np.ndarray]] = {}
+
+    def unique(sets: list[tuple[int, ...]]) -> list[tuple[int, ...]]:
+        """Those of the sets, not refuted by the sample, in which no two of all rows agree."""
+        found = []
+        by_column: dict[int | None, list[tuple[int, ...]]] = {}
+        for own in sets:
+            column = max(own, key=distinct.__getitem__)
+            by_column.setdefault(column if len(own) > 1 and 2 * distinct[column] > len(sample) else None, []).append(own)
+        for column, own_sets in by_column.items():
+            if column is None:
+                found += _unique(rows, own_sets)
+                continue
+            if column not in agreeing:
+                among = _agreeing(rows, column)
+                agreeing[column] = among, _first(among, sample_rows, len(fields))
+            among, first = agreeing[column]
+            left = _unrefuted(spark, own_sets, first)
+            found += left if len(first) < sample_rows else _unique(among, left)
+        return found
+
     keys: list[tuple[int, ...]] = []
     for size in range(1, largest + 1):
         known = set(keys)
@@ -98,7 +132,7 @@ def minimal_keys(df: DataFrame, largest: int = 3, sample_rows: int = SAMPLE_ROWS
         ]
         if sets:
             left = _unrefuted(spark, sets, sample)
-            keys += left if whole else _unique(rows, left)
+            keys += left if len(sample) < sample_rows else unique(left)
     names = [(i, ";".join(fields[c].name for c in key)) for i, key in enumerate(keys)]
     listed = spark.createDataFrame(names, "key int, key_columns string")
     if not keys:

@@ -5,6 +5,7 @@ from itertools import combinations
 
 import pytest
 
+from fieldscope.operators import keys
 from fieldscope.operators.keys import minimal_keys
 
 
@@ -34,3 +35,16 @@ def test_keys_of_few_rows(spark):
     assert sorted(map(tuple, minimal_keys(df).collect())) == [("x", 0), ("y", 1)]
     assert sorted(map(tuple, minimal_keys(df.limit(0)).collect())) == [("x", 0), ("y", 0)]
     assert minimal_keys(spark.createDataFrame([(1, 1), (1, 2), (2, 1), (2, 2)], "x int, y int"), largest=1).collect() == []
+
+
+def test_sets_with_a_column_that_seldom_repeats_are_tested_on_few_rows(spark, monkeypatch):
+    rng = random.Random(7)
+    names = ["at", *"abcdefgh"]
+    rows = [(i if i % 50 else i // 100, *[rng.randrange(3) for _ in "abcdefgh"]) for i in range(3000)]
+    tested = []
+    whole = keys._unique
+    monkeypatch.setattr(keys, "_unique", lambda among, sets: tested.append(among.count() * len(sets)) or whole(among, sets))
+    df = spark.createDataFrame(rows, ", ".join(f"{n} int" for n in names))
+    found = {tuple(r) for r in minimal_keys(df, sample_rows=50).collect()}
+    assert found == all_keys(rows, names)
+    assert sum(tested) < 5 * len(set(rows))
