@@ -88,16 +88,17 @@ def counts_by_position(df: DataFrame, columns: Sequence[str], by: Sequence[str]
     """``(*by, _pos, _value, _n, _total)``: the count of each label and of its column.
 
     Without grouping keys the totals have one row per column and are
-    broadcast; with keys they have one row per group and column, and Spark
-    picks the join from their runtime size.
+    broadcast. With keys a column's total is the number of rows of the group,
+    counted from the keys alone, and Spark picks the join from the runtime size.
     """
     keys = list(by)
     counts = labelled_long(df, columns, by).groupBy(*keys, "_pos", "_value").agg(F.count(F.lit(1)).alias("_n"))
-    totals = counts.groupBy(*keys, "_pos").agg(F.sum("_n").alias("_total"))
     if not keys:
+        totals = counts.groupBy("_pos").agg(F.sum("_n").alias("_total"))
         return counts.join(F.broadcast(totals), "_pos")
+    totals = df.groupBy(*[F.col(f"`{k}`") for k in keys]).agg(F.count(F.lit(1)).alias("_total"))
     # NULL is a group of its own, so group keys are matched null-safely.
-    cond = [F.col(f"c.`{k}`").eqNullSafe(F.col(f"t.`{k}`")) for k in keys] + [F.col("c._pos") == F.col("t._pos")]
+    cond = [F.col(f"c.`{k}`").eqNullSafe(F.col(f"t.`{k}`")) for k in keys]
     joined = counts.alias("c").join(totals.alias("t"), cond, "left")
     return joined.select(*[F.col(f"c.`{k}`") for k in keys], "c._pos", "c._value", "c._n", "t._total")
 

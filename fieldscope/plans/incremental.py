@@ -340,13 +340,14 @@ def profile_drift(stored: DataFrame, day: str) -> DataFrame:
     calendar = Window.orderBy("_day")
     days = stored.where(on.isNotNull()).select(on.alias("_day")).distinct()
     days = days.select("_day", F.lag("_day").over(calendar).alias("_before"), F.lead("_day").over(calendar).alias("_after"))
-    # Every report row counts for its own day and for the day after it.
+    # Every report row counts for its own day and for the day after it. Rows are dealt out before they are doubled.
     sides = F.array(
         F.struct(F.col("_day").alias("_on"), F.col("_before").alias("previous_on"), F.lit(True).alias("_current")),
         F.struct(F.col("_after").alias("_on"), F.col("_day").alias("previous_on"), F.lit(False).alias("_current")),
     )
     report = [COLUMN_NAME, COLUMN_VALUE, STATS_TYPE]
-    rows = stored.join(days, on == F.col("_day")).select(*report, STATS_VALUE, F.inline(sides))
+    dealt = stored.join(F.broadcast(days), on == F.col("_day")).repartition(*report)
+    rows = dealt.select(*report, STATS_VALUE, F.inline(sides))
     current = F.col("_current")
     compared = (
         rows.where("_on IS NOT NULL AND previous_on IS NOT NULL")

@@ -134,3 +134,13 @@ def test_text_days_are_kept_as_text(spark, tmp_path):
     df = spark.createDataFrame([("007", "x"), ("08", "x"), ("7", "y"), (None, "z")], "day string, k string")
     stored = incremental.upsert_daily_profiles(df, "day", str(tmp_path / "daily"))
     assert {(r["day"], r["Column_Value"]) for r in stored.collect()} == {("007", "x"), ("08", "x"), ("7", "y"), (None, "z")}
+
+
+def test_a_grouped_profile_counts_every_value_once(spark):
+    read = spark.sparkContext.accumulator(0)
+    seen = F.udf(lambda kind: read.add(1) or kind, "string").asNondeterministic()
+    plain = spark.createDataFrame([(i % 3 or None, f"k{i % 4}") for i in range(40)], "part int, kind string")
+    got = rows(profile(plain.withColumn("kind", seen("kind")), by=["part"]))
+    assert read.value == 40
+    assert sorted(r[4] for r in got if r[0] is None and r[3] == "Frequency") == [3.0, 3.0, 4.0, 4.0]
+    assert {r[4] for r in got if r[0] is None and r[3] == "Percentage"} == {21.43, 28.57}
