@@ -94,8 +94,7 @@ def _neighbours(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held = rows.tail(1)
 
 
-@F.pandas_udf(FloatType())
-def _estimate(a: pd.Series, b: pd.Series) -> pd.Series:
+def _equal_share(a: pd.Series, b: pd.Series) -> pd.Series:
     """Share of equal MinHash values."""
     if not len(a):
         return pd.Series([], dtype="float32")
@@ -103,6 +102,11 @@ def _estimate(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series(same.mean(axis=1, dtype=np.float32))
 
 
+#: Else Spark computes it once to filter and once more for the result, in twice as many Python workers,
+#: which stay and hold memory for as long as the session runs tasks.
+_estimate = F.pandas_udf(_equal_share, FloatType()).asNondeterministic()
+
+
 def _candidates(docs: DataFrame) -> DataFrame:
     """Pairs ``a`` < ``b`` of documents that stand side by side in a sorted order."""
     placed = docs.select("doc", "keys", F.posexplode("keys").alias("tree", "key")).select(
@@ -113,12 +117,17 @@ def _candidates(docs: DataFrame) -> DataFrame:
     return sorted_rows.mapInPandas(_neighbours, "a bigint, b bigint").distinct()
 
 
-def _nearest(pairs: DataFrame, docs: DataFrame) -> DataFrame:
-    """Of the pairs whose signatures are similar, the most similar one of each document."""
+def _promising(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+    """The pairs whose signatures are similar, with their ``estimate``."""
     keys_a = docs.select(F.col("doc").alias("a"), F.col("keys").alias("keys_a"))
     keys_b = docs.select(F.col("doc").alias("b"), F.col("keys").alias("keys_b"))
     rated = pairs.join(keys_a, "a").join(keys_b, "b").select("a", "b", _estimate("keys_a", "keys_b").alias("estimate"))
-    good = materialize(rated.where(F.col("estimate") >= _LEAST_ESTIMATE))
+    return rated.where(F.col("estimate") >= _LEAST_ESTIMATE)
+
+
+def _nearest(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+    """Of the pairs whose signatures are similar, the most similar one of each document."""
+    good = materialize(_promising(pairs, docs))
     both = good.union(good.select("b", "a", "estimate"))
     best = both.groupBy("a").agg(F.max(F.struct("estimate", "b"))["b"].alias("b"))
     return best.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()

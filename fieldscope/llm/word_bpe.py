@@ -51,18 +51,16 @@ class _WordIds(dict):
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._merge = self._tokenizer.model.tokenize
-        self._letters: dict[str, bytes] = {}
 
     def _encode_letters(self, word: str) -> bytes:
         word = word.lower()
-        if word not in self._letters:
-            self._letters[word] = _pack([token.id for token in self._merge(word)])
-        return self._letters[word]
+        if word not in self:
+            self[word] = _pack([token.id for token in self._merge(word)])
+        return self[word]
 
     def learn(self, words: set[str]) -> None:
         if len(self) > _CACHED_WORDS:
             self.clear()
-            self._letters.clear()
         plain, other = [], set()
         for word in words:
             if word not in self:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from fieldscope.llm.license_scan import scan_licenses
-from fieldscope.llm.near_duplicates import near_duplicates, without_near_duplicates
+from fieldscope.llm.near_duplicates import _promising, near_duplicates, without_near_duplicates
 from fieldscope.llm.quality import judge_quality, keep_good
 from fieldscope.llm.source_mixing import mix_sources, source_weights
 from fieldscope.llm.text_sketches import containment, likeness, sketch
@@ -96,6 +96,13 @@ def test_near_duplicates_among_documents_of_one_template(spark, block):
     assert [r.doc_id for r in found if r.component_id != min(r.doc_id - r.doc_id % 2, 200)] == []
 
 
+def test_signatures_are_compared_once(spark):
+    docs = spark.createDataFrame([(1, [1, 2]), (2, [1, 2]), (3, [-1, -2])], "doc bigint, keys array<bigint>")
+    pairs = _promising(spark.createDataFrame([(1, 2), (2, 3)], "a bigint, b bigint"), docs)
+    assert [tuple(r) for r in pairs.collect()] == [(1, 2, 1.0)]
+    assert pairs._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 1
+
+
 def test_one_document_of_each_group_stays(spark):
     copy = _words(*range(40))
     rows = [(1, copy), (2, copy), (3, "x"), (3, "x"), (None, copy), (4, None)]
